@@ -24,7 +24,7 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("quarry-tests", master="local[4]",
-                            conf={"spark.sql.shuffle.partitions": "8",
+                            conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g",
                                   "spark.default.parallelism": "4"})
     yield session
     session.stop()
