@@ -4,14 +4,11 @@ from __future__ import annotations
 
 import math
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from quarry.session import build_session  # noqa: E402
+from quarry.session import build_session
 
 TABLES = ["movies", "members", "ratings", "topics", "articles", "judgments", "runs", "profiles",
           "friendships", "shapes", "loans", "samples", "embeddings"]
