@@ -22,7 +22,7 @@ def decode_pgm(content: bytes) -> np.ndarray:
             end += 1
         fields.append(content[pos:end])
         pos = end
-    if fields[0] != b"P5":
+    if fields[0] != b"P5" or len(content) < pos + 1:
         raise ValueError("not a binary PGM image")
     width, height, maxval = (int(f) for f in fields[1:])
     dtype = np.uint8 if maxval < 256 else np.dtype(">u2")
@@ -32,5 +32,10 @@ def decode_pgm(content: bytes) -> np.ndarray:
 
 @F.pandas_udf(T.ArrayType(T.FloatType()))
 def pgm_pixels(content: pd.Series) -> pd.Series:
-    """Arrow-batched decoding of a binary column of PGM files to flat pixel arrays."""
-    return content.map(lambda b: decode_pgm(bytes(b)))
+    """Arrow-batched decoding of a binary column of PGM files to flat pixel arrays; NULL if not a PGM."""
+    def one(b):
+        try:
+            return decode_pgm(bytes(b))
+        except (ValueError, IndexError):
+            return None
+    return content.map(one)

@@ -31,8 +31,14 @@ def test_image_folder_features_match_numpy(spark, tmp_path):
             (tmp_path / cls / f"{i}.pgm").write_bytes(_pgm(px, comment=i == 0))
             expected[(cls, f"{i}.pgm")] = px.ravel() / 255.0
     (tmp_path / "dog" / "notes.txt").write_text("not an image")
+    # Made up for the test: a file named like an image that holds no image, and an image of another size.
+    (tmp_path / "dog" / "broken.pgm").write_bytes(b"not a picture")
+    (tmp_path / "dog" / "wide.pgm").write_bytes(_pgm(np.zeros((1, 9))))
     rows = jobs.image_folder_features(spark, str(tmp_path), out_dim=7, seed=3).collect()
-    assert len(rows) == 10
+    assert len(rows) == 12
+    odd = {r.path.split("/")[-1]: r.features for r in rows if r.path.split("/")[-1] in ("broken.pgm", "wide.pgm")}
+    assert odd == {"broken.pgm": None, "wide.pgm": None}
+    rows = [r for r in rows if r.features is not None]
     net = features.random_feature_network(6, 7, 3)()
     for r in rows:
         cls, name = r.path.split("/")[-2:]
