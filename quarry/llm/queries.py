@@ -11,11 +11,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import quality_rules, source_mix, token_counts, toxicity, url_rules
+from quarry.llm import (byte_bpe, fingerprints, language_model, near_duplicates, quality_rules, repeated_text, source_mix,
+                        token_counts, toxicity, url_rules)
 
 SITE_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 BLOCKED_HOSTS = ["*pills*", "*pills*/**", "*spam*", "*spam*/**", "*casino*", "*casino*/**"]
 TOKEN_LIMIT = 512
+# The published split pattern of the byte-level vocabularies.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -27,6 +30,42 @@ def tokenizer_file(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 
 
+def text_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document once passages that occur earlier in the corpus are cut."""
+    return repeated_text.drop_repeats(read(spark, sf_dir, "documents")).drop("kept")
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    return token_digests(read(spark, sf_dir, "documents"))
+
+
+def token_digests(docs: DataFrame) -> DataFrame:
+    vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ids = F.col("_ids")
+    return (docs.select("doc_id", byte_bpe.encode_column(F.col("text"), vocabulary, SPLIT_PATTERN).alias("_ids"))
+            .select("doc_id", F.when(ids == "", 0).otherwise(F.size(F.split(ids, ","))).cast("long").alias("n_tokens"),
+                    F.sha2(ids, 256).alias("ids_sha256"),
+                    F.sha2(byte_bpe.decode_column(ids, vocabulary, SPLIT_PATTERN), 256).alias("decoded_sha256")))
+
+
+def edited_document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far fingerprints tell a document from its edited text and from the next document."""
+    return fingerprints.compare_edited(read(spark, sf_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document; a tenth of the ids is held out from training."""
+    return language_model.score_documents(
+        read(spark, sf_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 == 0,
+        tokenizer_file("byte_bpe_50k.tiktoken"), SPLIT_PATTERN)
+
+
+def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(read(spark, sf_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which pages the site rules and host patterns allow or block."""
     pages = read(spark, sf_dir, "pages").select("page_id", "url")

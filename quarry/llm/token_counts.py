@@ -78,7 +78,9 @@ class PieceCounter:
         return len(between) - 1 + sum(sum(map(self.tokens.__getitem__, self.pieces(part))) for part in between)
 
 
-counter_of = functools.lru_cache(maxsize=2)(PieceCounter)
+@functools.lru_cache(maxsize=2)
+def counter_of(model: str) -> PieceCounter:
+    return PieceCounter(model)
 
 
 def token_count(text: Column, model_file: str) -> Column:
