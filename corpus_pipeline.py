@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import quality_rules, source_mix
+from quarry.llm import near_duplicates, quality_rules, queries, repeated_text, source_mix
 from quarry.session import fresh_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -18,7 +18,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def with_text(docs: DataFrame, text: str) -> DataFrame:
     """The columns of documents, with ``text`` taken from another column and its length renewed."""
-    return docs.withColumn("text", F.col(text)).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+    renewed = docs.withColumn("text", F.col(text)).withColumn("n_chars", F.length("text").cast("long"))
+    return renewed.select(COLUMNS)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,14 +27,36 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return with_text(quality_rules.judge_documents(docs).where("kept"), "clean_text")
 
 
+def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each class of near duplicates, the one with the least id; repeated rows go too."""
+    classes = near_duplicates.near_duplicate_classes(docs)
+    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id").distinct()
+    return (docs.join(first.withColumnRenamed("doc_id", "_first"), F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+            .dropDuplicates(["doc_id"]).select(COLUMNS))
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that an earlier one has; those with nothing left go."""
+    kept = repeated_text.drop_repeats(docs, carry=["lang", "source"])
+    return with_text(kept.where(F.trim("kept") != ""), "kept")
+
+
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many copies of every document as the mix of sources takes."""
     return source_mix.apply_mix(docs).select(COLUMNS)
 
 
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Number of tokens of every document, and digests of its ids and of what they decode to."""
+    return queries.token_digests(docs)
+
+
 STAGES = [
     ("quality rules", keep_good_documents),
+    ("near duplicates", keep_one_of_each_class),
+    ("repeated passages", cut_repeated_passages),
     ("source mix", mix_to_weights),
+    ("tokens", encode_tokens),
 ]
 
 
