@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 LENGTH, ANCHOR = 100, 32
 STARTS = LENGTH - ANCHOR + 1  # places of an anchor within a string
-SHALLOW_WORDS = 3             # eight-byte words compared before the tries
+SHALLOW_WORDS = 2             # eight-byte words compared before the tries
 COMMON_ANCHOR = 2000          # anchors seen more often are grouped by whole strings
 TASK_BYTES = 4_000_000        # surroundings ordered at a time
 TABLE = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64)
@@ -37,13 +37,13 @@ def anchor_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
         h = (h[:-width] ^ (h[:-width] >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93) + h[width:]
         width *= 2
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0x9FB21C651E98DF25)
-    place = np.arange(len(h))
-    least, span = place, 1
-    while span < STARTS:  # place of the least hash of the next ``span`` ones, the first of equals
+    # The upper half of the hash over the position: the least of these is the leftmost least hash.
+    least, span = (h & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(h), dtype=np.uint64), 1
+    while span < STARTS:
         gap = min(span, STARTS - span)
-        a, b = least[:-gap], least[gap:]
-        least = np.where(h[b] < h[a], b, a)
+        least = np.minimum(least[:-gap], least[gap:])
         span += gap
+    least = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(least, prepend=-1))
     return h[least[first]], least[first], first, np.append(first[1:], n) - 1
 
@@ -59,7 +59,7 @@ def eight_bytes(flat: np.ndarray) -> np.ndarray:
 
 def split_groups(group: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order by group and key, and number the groups of equal pairs that have several members."""
-    order = np.lexsort((key, group))
+    order = np.lexsort((key, group)) if len(group) and group[-1] else np.argsort(key)
     new = (np.diff(group[order], prepend=-1) != 0) | (np.diff(key[order], prepend=~key[order[:1]]) != 0)
     number = np.cumsum(new) - 1
     several = np.bincount(number)[number] > 1
