@@ -23,6 +23,7 @@ from quarry.session import fresh_path
 SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 6  # at a similarity of 0.8, all bands miss a pair with probability 5e-6
 FIRST_RATE = 1 / 32  # darts per element in the first stretch of time; every later one doubles all time so far
+WORTHWHILE = 0.05     # rounds of comparing with one candidate go on while they link this share of the first one's links
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -122,20 +123,33 @@ def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder and read back.
+
+    A loop over checkpoints would hand ever longer column constraints from plan to plan; a
+    table read from files has none.
+    """
+    path = fresh_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """``node`` and ``label`` (its class's least node) for every node of ``links`` (``a``, ``b``).
 
     Every node takes the least label around it and then its label's label, until none changes.
+    The joins are merges: broadcasts of every step would pile up in the driver's memory.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    labels = stored(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("label")),
+                    "labels")
     while True:
-        around = (both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("_near")))
-        nearer = (labels.join(around, F.col("node") == F.col("a"))
+        around = (both.join(labels.hint("merge"), F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("_near")))
+        nearer = (labels.join(around.hint("merge"), F.col("node") == F.col("a"))
                   .select("node", F.col("label").alias("_old"), F.least("label", "_near").alias("label")))
         jumps = nearer.select(F.col("node").alias("_via"), F.col("label").alias("_next"))
-        after = (nearer.join(jumps, F.col("label") == F.col("_via"), "left")
-                 .select("node", "_old", F.least("label", F.coalesce("_next", "label")).alias("label")).checkpoint())
+        after = stored(nearer.join(jumps.hint("merge"), F.col("label") == F.col("_via"), "left")
+                       .select("node", "_old", F.least("label", F.coalesce("_next", "label")).alias("label")), "labels")
         labels = after.drop("_old")
         if after.where("label <> _old").isEmpty():
             return labels
@@ -151,44 +165,42 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     (NULL, empty or blank) is like no other and is its own class.
 
     Candidates of a band are first compared with one of them, in rounds as long as that
-    links any; only pairs of a band that are then still in different classes are compared
+    links many; only pairs of a band that are then still in different classes are compared
     one by one. So large groups of copies cost one comparison a document, and no link
     between classes is lost.
     """
     spark = docs.sparkSession
     describe = F.pandas_udf(describe_sets, "content long, bands array<long>, shingles binary")
     similarity = F.pandas_udf(jaccard, "double")
-    path = fresh_path(spark, "shingle-sets")
-    (docs.select("doc_id", describe(word_hashes(F.col("text"))).alias("_set")).select("doc_id", "_set.*")
-     .write.parquet(path))
-    described = spark.read.parquet(path)
+    described = stored(docs.select("doc_id", describe(word_hashes(F.col("text"))).alias("_set")).select("doc_id", "_set.*"),
+                       "shingle-sets")
     members = (described.where("content IS NOT NULL").select("content", "bands").dropDuplicates(["content"])
                .select("content", F.explode("bands").alias("band")))
     shared = members.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1").select("band")
-    members = members.join(shared, "band").checkpoint()
-    sets = (described.join(members.select("content").distinct(), "content", "left_semi")
-            .groupBy("content").agg(F.first("shingles").alias("shingles")))
-    sets_path = fresh_path(spark, "candidate-sets")
-    sets.write.parquet(sets_path)
-    sets = spark.read.parquet(sets_path)
+    members = stored(members.join(shared, "band"), "band-members")
+    sets = stored(described.join(members.select("content").distinct(), "content", "left_semi")
+                  .groupBy("content").agg(F.first("shingles").alias("shingles")), "candidate-sets")
 
     def linked(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("content").alias("a"), F.col("shingles").alias("_of_a"))
         right = sets.select(F.col("content").alias("b"), F.col("shingles").alias("_of_b"))
-        return (pairs.join(left, "a").join(right, "b").where(similarity("_of_a", "_of_b") >= threshold)
-                .select("a", "b").checkpoint())
+        return stored(pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where(similarity("_of_a", "_of_b") >= threshold)
+                      .select("a", "b"), "links")
 
     links = spark.createDataFrame([], "a long, b long")
     placed = members.withColumn("label", F.col("content"))
-    for turn in range(1_000_000):
+    turn, first, new = 0, None, None
+    while first is None or new > first * WORTHWHILE:
         pivots = placed.groupBy("band").agg(F.min(F.struct(F.xxhash64("content", F.lit(turn)).alias("_rank"), "content",
                                                            "label")).alias("_pivot"))
-        found = linked(placed.join(pivots, "band").where("label <> _pivot.label").groupBy(F.col("content").alias("a"))
-                       .agg(F.min("_pivot").alias("_p")).select("a", F.col("_p.content").alias("b")))
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        placed = with_labels(members, links)
+        found = linked(placed.join(pivots.hint("merge"), "band").where("label <> _pivot.label")
+                       .groupBy(F.col("content").alias("a")).agg(F.min("_pivot").alias("_p"))
+                       .select("a", F.col("_p.content").alias("b")))
+        turn, new = turn + 1, found.count()
+        first = new if first is None else first
+        if new:
+            links = links.union(found)
+            placed = stored(with_labels(members, links), "band-members")
     other = placed.select("band", F.col("content").alias("b"), F.col("label").alias("_other"))
     links = links.union(linked(placed.withColumnRenamed("content", "a").join(other, "band")
                                .where("a < b AND label <> _other").select("a", "b").distinct()))
@@ -200,5 +212,5 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 def with_labels(rows: DataFrame, links: DataFrame) -> DataFrame:
     """``rows`` with the class label of their ``content``, which is itself where nothing is linked."""
     labels = connected_classes(links).withColumnRenamed("label", "_label")
-    return (rows.join(labels, F.col("content") == F.col("node"), "left")
+    return (rows.join(labels.hint("merge"), F.col("content") == F.col("node"), "left")
             .withColumn("label", F.coalesce("_label", "content")).drop("node", "_label"))
