@@ -39,12 +39,21 @@ def _bucket_column(df: DataFrame, keys: list[Column], n_buckets: int | None) ->
         return F.lit(0)
     step = len(sample) / n_buckets
     bounds = sorted({sample[min(len(sample) - 1, int(step * i))] for i in range(1, n_buckets)})
-    key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
-    bucket = F.lit(0)
-    for b in bounds:
-        bound = F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(b)])
-        bucket = bucket + F.when(key >= bound, 1).otherwise(0)
-    return bucket
+    return _bounds_reached(F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)]), bounds)
+
+
+def _bounds_reached(key: Column, bounds: list[tuple], start: int = 0) -> Column:
+    """How many of the ascending ``bounds`` are at most ``key``, plus ``start``.
+
+    A balanced tree of comparisons: a row takes one path through it, and the expression is as
+    deep as the logarithm of the number of bounds.
+    """
+    if not bounds:
+        return F.lit(start)
+    middle = len(bounds) // 2
+    bound = F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(bounds[middle])])
+    return (F.when(key < bound, _bounds_reached(key, bounds[:middle], start))
+            .otherwise(_bounds_reached(key, bounds[middle + 1:], start + middle + 1)))
 
 
 def ordered_index(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "idx",

@@ -124,48 +124,38 @@ def movie_stats_table(spark: SparkSession, out: str) -> DataFrame:
                     F.col("n_five").cast("bigint")))
 
 
-def daily_counts(spark: SparkSession, source: str, out: str, dedup_delay: str = "1 hour") -> None:
-    """Per UTC day of rating time: on-time and late counts and the on-time rating sum.
-
-    Exact repeats are dropped with streaming de-duplication bounded by a
-    watermark on arrival time (re-deliveries arrive with the same arrival
-    stamp). A row is late when it arrives more than seven days after its
-    rating time; late rows are counted in their own columns. Per-batch
-    partial counts go to ``out/daily_deltas``. A day is closed for on-time
-    rows once arrivals pass seven days after its end, since no on-time row
-    can still arrive for it; closed days are recorded in ``out/closed_days``.
+def daily_counts(spark: SparkSession, source: str, out: str) -> None:
+    """Collect the distinct rated rows of the stream, from which :func:`daily_table` counts days.
+
+    Each batch stores its distinct rows under its own id, so a retried batch replaces itself.
+    Repeats may arrive in any later batch and in any order; they are merged when the days are
+    counted, and no row is dropped for the order in which files are read.
     """
     stream = ratings_stream(spark, source).where(F.col("ts").isNotNull() & F.col("rating").isNotNull())
-    arrived = stream.withColumn("_arrived", F.col("ingested_at").cast("timestamp"))
-    deduped = arrived.withWatermark("_arrived", dedup_delay).dropDuplicates([*RATING_COLUMNS, "_arrived"])
-    late_at = epoch_to_ntz(F.col("ts") + F.lit(LATE_AFTER_SECONDS))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.select(F.to_date(epoch_to_ntz(F.col("ts"))).alias("day"), "rating", "ingested_at",
-                         (F.col("ingested_at") > late_at).alias("late")).persist()
-        deltas = rows.groupBy("day").agg(
-            F.count_if(~F.col("late")).alias("n_on_time"), F.count_if(F.col("late")).alias("n_late"),
-            F.sum(F.when(~F.col("late"), F.col("rating"))).alias("sum_on_time"))
-        _overwrite(deltas, f"{out}/daily_deltas", batch_id)
-        horizon = rows.agg(F.max("ingested_at")).first()[0]
-        if horizon is not None:
-            days = spark.read.parquet(f"{out}/daily_deltas").where(F.col("batch") <= batch_id)
-            closable = (days.groupBy("day").agg(F.sum("n_on_time").alias("n_on_time"))
-                        .where(F.date_add("day", 8).cast("timestamp_ntz") <= F.lit(horizon)))
-            try:
-                done = spark.read.parquet(f"{out}/closed_days").where(F.col("batch") < batch_id).select("day")
-                closable = closable.join(done, "day", "left_anti")
-            except Exception:
-                pass
-            _overwrite(closable, f"{out}/closed_days", batch_id)
-        rows.unpersist()
-
-    _run(deduped, batch, f"{out}/_checkpoint")
+        _overwrite(df.select(*RATING_COLUMNS).distinct(), f"{out}/rated_rows", batch_id)
+
+    _run(stream, batch, f"{out}/_checkpoint")
 
 
 def daily_table(spark: SparkSession, out: str) -> DataFrame:
-    d = spark.read.parquet(f"{out}/daily_deltas")
-    agg = d.groupBy("day").agg(F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"),
-                               F.sum("sum_on_time").alias("_s"))
-    return agg.select("day", F.col("n_on_time").cast("bigint"), F.col("n_late").cast("bigint"),
-                      (F.col("_s") / F.nullif(F.col("n_on_time"), F.lit(0))).alias("avg_on_time"))
+    """Per UTC day of rating time: on-time and late counts and the mean on-time rating.
+
+    A row is late when it arrives more than seven days after its rating time. A day takes no
+    further on-time rows seven days after it ends,
+    see :func:`closed_days`.
+    """
+    rows = spark.read.parquet(f"{out}/rated_rows").select(*RATING_COLUMNS).distinct()
+    late = F.col("ingested_at") > epoch_to_ntz(F.col("ts") + F.lit(LATE_AFTER_SECONDS))
+    return (rows.groupBy(F.to_date(epoch_to_ntz(F.col("ts"))).alias("day"))
+            .agg(F.count_if(~late).alias("n_on_time"), F.count_if(late).alias("n_late"),
+                 F.avg(F.when(~late, F.col("rating"))).alias("avg_on_time")))
+
+
+def closed_days(spark: SparkSession, out: str) -> DataFrame:
+    """Days that ended at least seven days before the latest arrival: no on-time row can still come."""
+    rows = spark.read.parquet(f"{out}/rated_rows")
+    latest = rows.agg(F.max("ingested_at").alias("_latest"))
+    days = rows.select(F.to_date(epoch_to_ntz(F.col("ts"))).alias("day")).distinct()
+    return days.join(latest, F.date_add("day", 8).cast("timestamp_ntz") <= F.col("_latest")).select("day")

@@ -44,3 +44,13 @@ def test_restart_and_replay_do_not_double_count(spark, odd, tmp_path):
     assert before == after
     full = {r.movie_id: r for r in jobs.movie_rating_stats_stream(spark, odd, out=str(tmp_path / "one")).collect()}
     assert {r[0]: r[1] for r in after} == {k: v.n_ratings for k, v in full.items()}
+
+
+def test_daily_counts_do_not_depend_on_files(spark, odd, tmp_path):
+    """One file and several shuffled ones hold the same rows, so the days must agree."""
+    ratings = spark.read.parquet(f"{odd}/ratings.parquet")
+    ratings.union(ratings.limit(50)).repartition(5).write.parquet(str(tmp_path / "many" / "ratings.parquet"))
+    one = jobs.daily_ratings_stream(spark, odd, out=str(tmp_path / "a"))
+    many = jobs.daily_ratings_stream(spark, str(tmp_path / "many"), out=str(tmp_path / "b"))
+    rows = lambda df: sorted((r.day, r.n_on_time, r.n_late, round(r.avg_on_time or 0, 9)) for r in df.collect())
+    assert rows(one) == rows(many)
