@@ -99,7 +99,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
     labels = read(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.train_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.train_toxicity(docs, labels)
     return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         toxicity.toxicity(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))

@@ -108,14 +108,17 @@ def fit_toxicity(texts: list[str], labels: list[int], least_rows: int = 5, least
     return ToxicityModel(weights, float(b))
 
 
-def train_toxicity(labelled: DataFrame, most_rows: int = 3000) -> ToxicityModel:
-    """Fit on ``text`` and ``toxic`` of at most ``most_rows`` rows of ``labelled``.
+def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 3000) -> ToxicityModel:
+    """Fit on at most ``most_rows`` labelled documents (``doc_id``, ``text``; ``doc_id``, ``toxic``).
 
-    The rows with the smallest hash of their text are taken, the same in every run. NULL texts
-    are empty; rows without a label are left out.
+    Those with the smallest hash of their id are taken, the same in every run. They are chosen
+    by id alone, so that only their texts travel. NULL texts are empty; rows without a label or
+    an id are left out.
     """
-    sample = (labelled.where(F.col("toxic").isNotNull()).select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-              .orderBy(F.xxhash64("text"), "text", "toxic").limit(most_rows).toPandas())
+    chosen = (labels.where("toxic IS NOT NULL").select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_rows))
+    sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic", "text").limit(most_rows).toPandas())
     return fit_toxicity(sample["text"].tolist(), sample["toxic"].tolist())
 
 
