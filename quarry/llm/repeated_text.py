@@ -110,12 +110,19 @@ def later_repeats(rows: pd.DataFrame) -> pd.DataFrame:
     later.sort()
     joined = (np.diff(later, prepend=-2) == 1) & (np.diff(row[later], prepend=-1) == 0)
     first = np.flatnonzero(~joined)
-    last = np.append(first[1:], len(later)) - 1
+    last = np.append(first[1:], len(later))[:len(first)] - 1
     start = rows["start"].to_numpy()[row[later[first]]]
     return pd.DataFrame({"key": rows["key"].to_numpy()[row[later[first]]], "start": start + within[later[first]],
                          "end": start + within[later[last]] + LENGTH})
 
 
+def add_span(spans: list[tuple[int, int]], start: int, end: int) -> None:
+    """Append a span to others in ascending order, joined to the last one where they touch."""
+    if spans and start <= spans[-1][1]:
+        start, end = spans[-1][0], max(end, spans.pop()[1])
+    spans.append((start, end))
+
+
 def in_whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Regroup rows sorted by ``group`` so that no group is split, in frames of about TASK_BYTES."""
     held: list[pd.DataFrame] = []
@@ -148,30 +155,48 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            # In order, so that what was seen is earlier: only the first of equal surroundings has to travel.
+            rows, seen = [], set()
+            batch = batch.drop_duplicates("key").sort_values(["doc_id", "key"])
             for doc_id, key, text, firsts, common in zip(*(batch[c] for c in ("doc_id", "key", "text", "firsts", "common"))):
-                data = text.encode()
+                data, repeated = text.encode(), []
                 anchor, _, first, last = anchor_windows(data)
                 wanted = dict(zip(firsts.tolist(), common.tolist()))
                 for a, f, l in zip(anchor.view(np.int64).tolist(), first.tolist(), last.tolist()):
-                    if f in wanted and not wanted[f]:
-                        rows.append((a, doc_id, key, f, data[f:l + LENGTH]))
-                    elif f in wanted:
-                        rows += [(int.from_bytes(hashlib.blake2b(data[p:p + LENGTH], digest_size=8).digest(), "big", signed=True),
-                                  doc_id, key, p, data[p:p + LENGTH]) for p in range(f, l + 1)]
-            yield pd.DataFrame(rows, columns=["group", "doc_id", "key", "start", "context"])
+                    if f not in wanted:
+                        continue
+                    context = data[f:l + LENGTH]
+                    if context in seen:
+                        add_span(repeated, f, l + LENGTH)
+                        continue
+                    seen.add(context)
+                    if not wanted[f]:
+                        rows.append((a, doc_id, key, f, None, context))
+                        continue
+                    for p in range(f, l + 1):
+                        string = data[p:p + LENGTH]
+                        if string in seen and string != context:
+                            add_span(repeated, p, p + LENGTH)
+                        else:
+                            seen.add(string)
+                            group = int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "big", signed=True)
+                            rows.append((group, doc_id, key, p, None, string))
+                rows += [(key, doc_id, key, start, end, None) for start, end in repeated]
+            yield pd.DataFrame(rows, columns=["group", "doc_id", "key", "start", "end", "context"]).astype({"end": "Int64"})
 
     def repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in in_whole_groups(batches):
-            if len(rows) > 1:
-                yield later_repeats(rows)
+            found = rows["context"].isna()
+            yield rows.loc[found, ["key", "start", "end"]]
+            if (~found).sum() > 1:
+                yield later_repeats(rows[~found])
 
     anchors = docs.select("key", "text").mapInPandas(find_anchors, "anchor long, key long, first int")
     seen = (anchors.withColumn("_n", F.count("*").over(Window.partitionBy("anchor"))).where("_n > 1")
             .groupBy("key").agg(F.collect_list(F.struct("first", (F.col("_n") > COMMON_ANCHOR).alias("common"))).alias("_a"))
             .select("key", F.col("_a.first").alias("firsts"), F.col("_a.common").alias("common")))
     return (docs.join(seen, "key").select("doc_id", "key", "text", "firsts", "common")
-            .mapInPandas(surroundings, "group long, doc_id long, key long, start long, context binary")
+            .mapInPandas(surroundings, "group long, doc_id long, key long, start long, end long, context binary")
             .repartition("group").sortWithinPartitions("group")
             .mapInPandas(repeats, "key long, start long, end long")
             .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
