@@ -148,10 +148,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text in zip(batch["key"], batch["text"]):
-                anchor, _, first, _ = anchor_windows(text.encode())
-                if len(anchor):
-                    yield pd.DataFrame({"anchor": anchor.view(np.int64), "key": key, "first": first.astype(np.int32)})
+            for start in range(0, len(batch), 500):
+                some = batch.iloc[start:start + 500]
+                found = [anchor_windows(text.encode()) for text in some["text"]]
+                yield pd.DataFrame({"anchor": np.concatenate([f[0] for f in found]).view(np.int64),
+                                    "key": np.repeat(some["key"].to_numpy(), [len(f[0]) for f in found]),
+                                    "first": np.concatenate([f[2] for f in found]).astype(np.int32)})
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
