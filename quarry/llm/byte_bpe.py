@@ -26,23 +26,22 @@ from pyspark.sql import functions as F
 
 # Bytes of pieces in one encoding query, tokens in one decoding query, and pieces remembered by a task.
 QUERY_BYTES, QUERY_TOKENS, REMEMBERED = 400_000, 500_000, 300_000
-LONG_PIECE = 256
+LONG_PIECE = 256  # also the most positions that a key of the encoding query can hold
 
+# A row's key k is piece * 256 + position. A pair is its rank and the positions of both tokens, so the least is the next to merge.
 ENCODE = """
-WITH RECURSIVE parts(piece, pos, token, done) AS (
-    SELECT piece, pos, token, false FROM single
+WITH RECURSIVE parts(k, token, done) AS (
+    SELECT piece::BIGINT * 256 + pos, token, false FROM single
   UNION ALL
     (WITH pairs AS MATERIALIZED (
-        SELECT p.piece, p.pos, p.token, p.after_pos, m.merged
-        FROM (SELECT piece, pos, token, lead(token) OVER w AS after, lead(pos) OVER w AS after_pos
-              FROM parts WHERE NOT done WINDOW w AS (PARTITION BY piece ORDER BY pos)) p
-        LEFT JOIN merges m ON m.a = p.token AND m.b = p.after),
-    best AS (
-        SELECT piece, arg_min({'pos': pos, 'after': after_pos, 'merged': merged}, merged::BIGINT * 65536 + pos) AS b
-        FROM pairs GROUP BY piece)
-    SELECT p.piece, p.pos, CASE WHEN p.pos = b.pos THEN b.merged ELSE p.token END, b IS NULL
-    FROM pairs p JOIN best USING (piece) WHERE p.pos IS DISTINCT FROM b.after))
-SELECT piece, string_agg(token::VARCHAR, ',' ORDER BY pos) AS ids FROM parts WHERE done GROUP BY piece
+        SELECT p.k, p.token, (m.merged::BIGINT << 16) | ((p.k & 255) << 8) | (p.after_k & 255) AS pair
+        FROM (SELECT k, token, lead(token) OVER w AS after, lead(k) OVER w AS after_k
+              FROM parts WHERE NOT done WINDOW w AS (ORDER BY k)) p
+        LEFT JOIN merges m ON m.a = p.token AND m.b = p.after AND p.k >> 8 = p.after_k >> 8),
+    best AS (SELECT k >> 8 AS piece, min(pair) AS pair FROM pairs GROUP BY 1)
+    SELECT p.k, CASE WHEN p.pair = b.pair THEN b.pair >> 16 ELSE p.token END::INTEGER, b.pair IS NULL
+    FROM pairs p JOIN best b ON p.k >> 8 = b.piece WHERE b.pair IS NULL OR (p.k & 255) <> (b.pair & 255)))
+SELECT k >> 8 AS piece, string_agg(token::VARCHAR, ',' ORDER BY k) AS ids FROM parts WHERE done GROUP BY 1
 """
 DECODE = """
 SELECT doc, string_agg(v.hex, '' ORDER BY t.pos) AS hex FROM tokens t JOIN vocabulary v ON v.id = t.id GROUP BY doc
