@@ -135,6 +135,17 @@ def test_toxicity_on_held_out_texts():
     assert right.mean() > 0.97 and 0 <= model.scores([""])[0] <= 1
 
 
+def test_toxicity_learns_from_labelled_documents_only(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda texts, labels: seen.append(sorted(zip(texts, labels))))
+    docs = spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (3, "c"), (4, "d"), (None, "e")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (4, None), (9, 1), (None, 1)], "doc_id long, toxic int")
+    toxicity.train_toxicity(docs, labels)
+    toxicity.train_toxicity(docs, labels, most_rows=2)
+    toxicity.train_toxicity(docs.limit(0), labels)
+    assert seen[0] == [("", 0), ("a", 1), ("c", 0), ("c", 0)] and len(seen[1]) == 2 and seen[2] == []
+
+
 def test_fingerprints(docs, rows, monkeypatch):
     plain = fingerprints.with_next_document
     monkeypatch.setattr(fingerprints, "with_next_document", lambda d: plain(d, 20_000))
