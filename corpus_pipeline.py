@@ -7,7 +7,7 @@ so a lost executor costs at most the running stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import near_duplicates, quality_rules, queries, repeated_text, source_mix
@@ -27,12 +27,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return with_text(quality_rules.judge_documents(docs).where("kept"), "clean_text")
 
 
+def row_key() -> Column:
+    """Tells rows apart by id and text, as ids can be missing or repeated; the least id comes first, NULL last."""
+    return F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), F.xxhash64(F.coalesce("text", F.lit(""))))
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near duplicates, the one with the least id; repeated rows go too."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id").distinct()
-    return (docs.join(first.withColumnRenamed("doc_id", "_first"), F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-            .dropDuplicates(["doc_id"]).select(COLUMNS))
+    keyed = docs.withColumn("_key", row_key())
+    classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    first = classes.where("doc_id = class_id").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
