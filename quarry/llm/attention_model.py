@@ -38,15 +38,25 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=-1, keepdims=True)
 
 
+SHAPES = {"embed": (CLASSES, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
+          "value": (WIDTH, WIDTH), "out": (WIDTH, WIDTH), "classes": (WIDTH, CLASSES), "bias": (CLASSES,)}
+
+
 class AttentionModel:
-    """Weights of the layer: embeddings, positions, query, key, value, output, classes and bias."""
+    """Weights of the layer: embeddings, positions, query, key, value, output, classes and bias.
+
+    All are parts of one ``table`` with rows of WIDTH numbers, so models can be averaged row by row.
+    """
 
     def __init__(self, seed: int = 1):
         rng = np.random.default_rng(seed)
-        shapes = {"embed": (CLASSES, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-                  "value": (WIDTH, WIDTH), "out": (WIDTH, WIDTH), "classes": (WIDTH, CLASSES), "bias": (CLASSES,)}
-        self.w = {k: (rng.standard_normal(s) * (0.0 if k == "bias" else WIDTH ** -0.5)).astype(np.float32)
-                  for k, s in shapes.items()}
+        rows = {k: -(-int(np.prod(s)) // WIDTH) for k, s in SHAPES.items()}
+        self.table = np.zeros((sum(rows.values()), WIDTH), np.float32)
+        self.w, start = {}, 0
+        for k, s in SHAPES.items():
+            self.w[k] = self.table[start:start + rows[k]].reshape(-1)[:int(np.prod(s))].reshape(s)
+            self.w[k][:] = rng.standard_normal(s) * (0.0 if k == "bias" else WIDTH ** -0.5)
+            start += rows[k]
         self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
     def hidden(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -81,22 +91,29 @@ class AttentionModel:
         return loss, {"embed": embed, "place": dx.sum(axis=0), "query": outer(x, dq), "key": outer(x, dk),
                       "value": outer(x, dv), "out": outer(c, dh), "classes": outer(h, dz), "bias": dz.sum(axis=(0, 1))}
 
-    def train(self, documents: list[np.ndarray], steps: int = 600, batch: int = 64, rate: float = 0.01, seed: int = 2) -> float:
-        """Adam over random windows of class sequences; returns the mean loss of the last fifty steps."""
+    def learn(self, documents: list[np.ndarray], least_steps: int, begin: float = 0.0, end: float = 1.0, batch: int = 64,
+              rate: float = 0.01, seed: int = 2) -> int:
+        """Adam over windows that cover all class sequences; returns the number of tokens in them.
+
+        Every window is taken once, and again in turn until there were ``least_steps`` steps.
+        ``begin`` and ``end`` say which stretch of the whole training this is, as the rate falls.
+        """
         stream = np.concatenate([np.concatenate([[END], d]) for d in documents] + [np.full(WINDOW + 1, END)])
-        rng, losses = np.random.default_rng(seed), []
+        starts = np.arange(0, len(stream) - WINDOW, WINDOW)
+        steps = max(least_steps, -(-len(starts) // batch))
+        rng = np.random.default_rng(seed)
+        order = np.concatenate([rng.permutation(starts) for _ in range(-(-steps * batch // len(starts)))])
         mean = {k: np.zeros_like(x) for k, x in self.w.items()}
         square = {k: np.zeros_like(x) for k, x in self.w.items()}
         for t in range(1, steps + 1):
-            at = rng.integers(0, len(stream) - WINDOW, batch)[:, None] + np.arange(WINDOW + 1)
-            loss, gradient = self.gradients(stream[at[:, :-1]], stream[at[:, 1:]])
-            losses.append(loss)
-            pace = rate * (1 - t / (steps + 1)) * np.sqrt(1 - 0.99**t) / (1 - 0.9**t)
+            at = order[(t - 1) * batch:t * batch, None] + np.arange(WINDOW + 1)
+            gradient = self.gradients(stream[at[:, :-1]], stream[at[:, 1:]])[1]
+            pace = rate * (1 - begin - (end - begin) * t / (steps + 1)) * np.sqrt(1 - 0.99**t) / (1 - 0.9**t)
             for k, g in gradient.items():
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g * g
                 self.w[k] -= (pace * mean[k] / (np.sqrt(square[k]) + 1e-8)).astype(np.float32)
-        return float(np.mean(losses[-50:]))
+        return len(stream) - WINDOW
 
     def log_probabilities(self, documents: list[np.ndarray], windows: int = 256) -> np.ndarray:
         """Natural log probability of every class of every document in turn, and of END after each.

@@ -4,6 +4,10 @@ Word counts come from every training document. They give each word its smoothed
 each subword its frequency. The attention model spells words out in subwords, so it can
 also tell likely unseen words from unlikely ones. A word's probability is the mean of both.
 
+The attention model learns from every training document, too. The documents are dealt into
+rounds and parts. In a round, each part's task goes on from the same weights over its own
+texts, and the mean of what the tasks learned is where the next round starts.
+
 Texts are dealt into blocks of bounded size. A block's own words travel to the counts and
 come back with them, so no task holds the vocabulary of the corpus.
 """
@@ -12,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import re
 import string
 from collections.abc import Iterator
@@ -22,12 +27,14 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.attention_model import AttentionModel, SubwordClasses
+from quarry.llm.attention_model import WIDTH, AttentionModel, SubwordClasses
 from quarry.session import fresh_path
 
 WORD = re.compile("[^ \t-\r]+")
 BLOCK_BYTES = 8_000_000
 SMOOTHING = 0.1
+ROUNDS, PART_BYTES = 4, 4_000_000  # rounds of learning, and about how much text a task learns from in one
+LEAST_STEPS = 600                  # of all rounds together; a small corpus is read several times for them
 
 
 @functools.lru_cache(maxsize=1)
@@ -42,6 +49,60 @@ def spell(words: list[str], vocabulary: bytes, pattern: str) -> list[list[int]]:
     return [encode(" " + w.encode().lower().decode()) for w in words]
 
 
+def subwords_in(texts: list[str], vocabulary: bytes, pattern: str) -> list[np.ndarray]:
+    """The subword ids of each text's words in turn."""
+    number: dict[str, int] = {}
+    texts_words = [[number.setdefault(w, len(number)) for w in WORD.findall(t)] for t in texts]
+    spelled = spell(list(number), vocabulary, pattern)
+    return [np.fromiter(itertools.chain.from_iterable(map(spelled.__getitem__, words)), np.int64) for words in texts_words]
+
+
+def learn_round(model: AttentionModel, docs: DataFrame, number: int, classes: SubwordClasses, vocabulary: bytes,
+                pattern: str) -> int:
+    """Let a task for each ``part`` of ``docs`` go on from ``model``, then add the mean change to it; returns the tokens seen."""
+    before = model.table
+
+    def learn(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        own = AttentionModel()
+        own.table[:] = before
+        texts = [classes.of_token[t] for t in subwords_in(sorted(part["text"]), vocabulary, pattern)]
+        seen = own.learn(texts, LEAST_STEPS // ROUNDS, number / ROUNDS, (number + 1) / ROUNDS, seed=int(key[0]))
+        return pd.DataFrame({"row": np.arange(len(before)), "seen": seen, "change": [r.tobytes() for r in own.table - before]})
+
+    def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, change = np.zeros(len(before), np.int64), np.zeros(before.shape)
+        for batch in batches:
+            n = batch["seen"].to_numpy()
+            np.add.at(seen, batch["row"].to_numpy(), n)
+            np.add.at(change, batch["row"].to_numpy(), as_rows(batch["change"]) * n[:, None])
+        found = np.flatnonzero(seen)
+        mean = (change[found] / seen[found, None]).astype(np.float32)
+        yield pd.DataFrame({"row": found, "seen": seen[found], "change": [r.tobytes() for r in mean]})
+
+    columns = "row int, seen long, change binary"
+    mean = docs.groupBy("part").applyInPandas(learn, columns).repartition("row").mapInPandas(average, columns).toPandas()
+    if mean.empty:
+        return 0
+    model.table[mean["row"].to_numpy()] += as_rows(mean["change"])
+    return int(mean["seen"].max())
+
+
+def as_rows(change: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(change), np.float32).reshape(-1, WIDTH)
+
+
+def train_on_all(model: AttentionModel, docs: DataFrame, n_bytes: int, classes: SubwordClasses, vocabulary: bytes,
+                 pattern: str) -> int:
+    """Train ``model`` on every text of ``docs``, about ``n_bytes`` long; returns the number of tokens learned from.
+
+    No text travels to the driver, only the mean change of each row of the model's table.
+    """
+    parts = ROUNDS * (1 + n_bytes // (ROUNDS * PART_BYTES))
+    dealt = docs.select("text", F.pmod(F.xxhash64("text", "doc_id"), F.lit(parts)).cast("int").alias("part"))
+    return sum(learn_round(model, dealt.where(F.col("part") % ROUNDS == number), number, classes, vocabulary, pattern)
+               for number in range(ROUNDS))
+
+
 def count_words(docs: DataFrame, blocks: int) -> DataFrame:
     """For every block and word of it: ``count``, its training occurrences in the whole corpus.
 
@@ -56,16 +117,14 @@ def count_words(docs: DataFrame, blocks: int) -> DataFrame:
                     (F.row_number().over(same.orderBy("block", "word")) == 1).alias("first")))
 
 
-def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str, pattern: str,
-                    fit_rows: int = 1500) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str, pattern: str) -> DataFrame:
     """Score every document with a model that learns from those where ``held_out`` is not true.
 
     Returns per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``held_out``, ``n_tokens``
     (words and one end), ``n_known`` (tokens that training documents have), ``train_tokens``,
     ``base_score`` (log10 of the smoothed word shares) and ``score`` (log10 probability by the
     mixed model). NULL texts are empty: one end token. Without training documents nothing is
-    known. All counts cover the whole corpus; the attention weights are fitted on random
-    windows of the ``fit_rows`` training documents with the smallest hashes.
+    known. Counts and attention weights come from all training documents.
     """
     spark = docs.sparkSession
     with open(vocabulary_file, "rb") as f:
@@ -94,10 +153,8 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str, pat
             F.sum("n")).collect():  # at most one row per vocabulary entry
         counts[subword] = n
     classes = SubwordClasses.from_counts(counts)
-    sample = rows.where("NOT held_out AND text <> ''").orderBy(F.xxhash64("text", "doc_id")).limit(fit_rows).select("text").toPandas()
     model = AttentionModel()
-    texts = [spell(WORD.findall(t), vocabulary, pattern) for t in sample["text"]]
-    model.train([classes.of_token[np.concatenate([*t, []]).astype(np.int64)] for t in texts] or [np.zeros(0, np.int64)])
+    train_on_all(model, rows.where("NOT held_out AND text <> ''"), size or 0, classes, vocabulary, pattern)
     share = np.log10(total + SMOOTHING * (distinct + 1)) if total else np.log10(SMOOTHING)
 
     def score(_: tuple, block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:

@@ -9,6 +9,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import (byte_bpe, fingerprints, language_model, near_duplicates, quality_rules, queries, repeated_text,
                         source_mix, token_counts, toxicity, url_rules)
+from quarry.llm.attention_model import AttentionModel, SubwordClasses
 
 SCHEMA = "doc_id long, text string, source string, n_words int"
 BLANK = re.compile("[ \t-\r]+")
@@ -214,6 +216,16 @@ def test_language_model(docs, rows):
     assert sum(r.score - r.base_score for r in got if r.held_out) > 0
 
 
+def test_attention_model_learns_from_every_document(spark):
+    vocabulary = Path(queries.tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes()
+    docs = spark.range(4000).selectExpr("id AS doc_id", "concat('tree ', id) AS text")
+    subwords = language_model.subwords_in([r.text for r in docs.collect()], vocabulary, queries.SPLIT_PATTERN)
+    model = AttentionModel()
+    classes = SubwordClasses.from_counts(np.bincount(np.concatenate(subwords), minlength=len(vocabulary.splitlines()) + 1))
+    learned = language_model.train_on_all(model, docs, 40_000, classes, vocabulary, queries.SPLIT_PATTERN)
+    assert learned == sum(len(s) + 1 for s in subwords) + language_model.ROUNDS
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     vocabulary = queries.tokenizer_file("byte_bpe_50k.tiktoken")
