@@ -33,8 +33,8 @@ from quarry.session import fresh_path
 WORD = re.compile("[^ \t-\r]+")
 BLOCK_BYTES = 8_000_000
 SMOOTHING = 0.1
-ROUNDS, PART_BYTES = 4, 4_000_000  # rounds of learning, and about how much text a task learns from in one
-LEAST_STEPS = 600                  # of all rounds together; a small corpus is read several times for them
+ROUNDS = 4         # of learning; in one, a task learns from about BLOCK_BYTES of text
+LEAST_STEPS = 600  # of all rounds together; a small corpus is read several times for them
 
 
 @functools.lru_cache(maxsize=1)
@@ -57,17 +57,17 @@ def subwords_in(texts: list[str], vocabulary: bytes, pattern: str) -> list[np.nd
     return [np.fromiter(itertools.chain.from_iterable(map(spelled.__getitem__, words)), np.int64) for words in texts_words]
 
 
-def learn_round(model: AttentionModel, docs: DataFrame, number: int, classes: SubwordClasses, vocabulary: bytes,
-                pattern: str) -> int:
+def learn_round(model: AttentionModel, docs: DataFrame, number: int, vocabulary: bytes, pattern: str) -> int:
     """Let a task for each ``part`` of ``docs`` go on from ``model``, then add the mean change to it; returns the tokens seen."""
-    before = model.table
+    before, classes = model.table, model.by
 
     def learn(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        own = AttentionModel()
+        own = AttentionModel(classes)
         own.table[:] = before
-        texts = [classes.of_token[t] for t in subwords_in(sorted(part["text"]), vocabulary, pattern)]
-        seen = own.learn(texts, LEAST_STEPS // ROUNDS, number / ROUNDS, (number + 1) / ROUNDS, seed=int(key[0]))
-        return pd.DataFrame({"row": np.arange(len(before)), "seen": seen, "change": [r.tobytes() for r in own.table - before]})
+        texts = [classes.number[t] for t in subwords_in(sorted(part["text"]), vocabulary, pattern)]
+        own.learn(texts, LEAST_STEPS // ROUNDS, number / ROUNDS, (number + 1) / ROUNDS, seed=int(key[0]))
+        found = np.flatnonzero(own.seen)
+        return as_frame(found, own.seen[found], own.table[found] - before[found])
 
     def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, change = np.zeros(len(before), np.int64), np.zeros(before.shape)
@@ -76,8 +76,7 @@ def learn_round(model: AttentionModel, docs: DataFrame, number: int, classes: Su
             np.add.at(seen, batch["row"].to_numpy(), n)
             np.add.at(change, batch["row"].to_numpy(), as_rows(batch["change"]) * n[:, None])
         found = np.flatnonzero(seen)
-        mean = (change[found] / seen[found, None]).astype(np.float32)
-        yield pd.DataFrame({"row": found, "seen": seen[found], "change": [r.tobytes() for r in mean]})
+        yield as_frame(found, seen[found], change[found] / seen[found, None])
 
     columns = "row int, seen long, change binary"
     mean = docs.groupBy("part").applyInPandas(learn, columns).repartition("row").mapInPandas(average, columns).toPandas()
@@ -87,19 +86,23 @@ def learn_round(model: AttentionModel, docs: DataFrame, number: int, classes: Su
     return int(mean["seen"].max())
 
 
+def as_frame(row: np.ndarray, seen: np.ndarray, change: np.ndarray) -> pd.DataFrame:
+    """Changes of table rows, in half precision, as many tasks send them."""
+    return pd.DataFrame({"row": row, "seen": seen, "change": [r.tobytes() for r in change.astype(np.float16)]})
+
+
 def as_rows(change: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(change), np.float32).reshape(-1, WIDTH)
+    return np.frombuffer(b"".join(change), np.float16).reshape(-1, WIDTH).astype(np.float32)
 
 
-def train_on_all(model: AttentionModel, docs: DataFrame, n_bytes: int, classes: SubwordClasses, vocabulary: bytes,
-                 pattern: str) -> int:
+def train_on_all(model: AttentionModel, docs: DataFrame, n_bytes: int, vocabulary: bytes, pattern: str) -> int:
     """Train ``model`` on every text of ``docs``, about ``n_bytes`` long; returns the number of tokens learned from.
 
     No text travels to the driver, only the mean change of each row of the model's table.
     """
-    parts = ROUNDS * (1 + n_bytes // (ROUNDS * PART_BYTES))
+    parts = ROUNDS * (1 + n_bytes // (ROUNDS * BLOCK_BYTES))
     dealt = docs.select("text", F.pmod(F.xxhash64("text", "doc_id"), F.lit(parts)).cast("int").alias("part"))
-    return sum(learn_round(model, dealt.where(F.col("part") % ROUNDS == number), number, classes, vocabulary, pattern)
+    return sum(learn_round(model, dealt.where(F.col("part") % ROUNDS == number), number, vocabulary, pattern)
                for number in range(ROUNDS))
 
 
@@ -152,9 +155,8 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str, pat
     for subword, n in known.select("word", "count").mapInPandas(count_subwords, "subword long, n long").groupBy("subword").agg(
             F.sum("n")).collect():  # at most one row per vocabulary entry
         counts[subword] = n
-    classes = SubwordClasses.from_counts(counts)
-    model = AttentionModel()
-    train_on_all(model, rows.where("NOT held_out AND text <> ''"), size or 0, classes, vocabulary, pattern)
+    model = AttentionModel(SubwordClasses.from_counts(counts))
+    train_on_all(model, rows.where("NOT held_out AND text <> ''"), size or 0, vocabulary, pattern)
     share = np.log10(total + SMOOTHING * (distinct + 1)) if total else np.log10(SMOOTHING)
 
     def score(_: tuple, block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
@@ -165,8 +167,7 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str, pat
         lengths = np.array([len(s) for s in spelled] + [1])
         flat = np.concatenate([*spelled, []]).astype(np.int64)
         begins = np.cumsum(lengths) - lengths
-        within = np.append(np.add.reduceat(classes.log_share[flat], begins[:-1]) if len(flat) else [], 0.0)
-        flat_classes = classes.of_token[flat]
+        numbers = model.by.number[flat]
         out = []
         for start in range(0, len(block), 100):
             some = block.iloc[start:start + 100]
@@ -177,8 +178,8 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str, pat
             owner = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
             inner = every[np.repeat(np.arange(len(every)), size)] != len(number)
             cuts = np.cumsum(np.bincount(owner, size * (every != len(number)), len(tokens))).astype(np.int64)
-            steps = model.log_probabilities(np.split(flat_classes[at[inner]], cuts[:-1]))
-            spelled_out = (np.add.reduceat(steps.astype(float), np.cumsum(size) - size) + within[every]) / np.log(10)
+            steps = model.log_probabilities(np.split(numbers[at[inner]], cuts[:-1]))
+            spelled_out = np.add.reduceat(steps.astype(float), np.cumsum(size) - size) / np.log(10)
             mixed = np.logaddexp(base[every] * np.log(10), spelled_out * np.log(10)) / np.log(10) + np.log10(0.5)
             out.append(pd.DataFrame({
                 "doc_id": some["doc_id"].astype("Int64"), "held_out": some["held_out"], "n_tokens": [len(t) for t in tokens],

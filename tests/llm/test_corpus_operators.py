@@ -220,12 +220,27 @@ def test_attention_model_learns_from_every_document(spark):
     vocabulary = Path(queries.tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes()
     docs = spark.range(4000).selectExpr("id AS doc_id", "concat('tree ', id) AS text")
     subwords = language_model.subwords_in([r.text for r in docs.collect()], vocabulary, queries.SPLIT_PATTERN)
-    model = AttentionModel()
-    classes = SubwordClasses.from_counts(np.bincount(np.concatenate(subwords), minlength=len(vocabulary.splitlines()) + 1))
-    learned = language_model.train_on_all(model, docs, 40_000, classes, vocabulary, queries.SPLIT_PATTERN)
+    model = AttentionModel(SubwordClasses.from_counts(np.bincount(np.concatenate(subwords), minlength=len(vocabulary.splitlines()) + 1)))
+    learned = language_model.train_on_all(model, docs, 40_000, vocabulary, queries.SPLIT_PATTERN)
     assert learned == sum(len(s) + 1 for s in subwords) + language_model.ROUNDS
 
 
+def test_attention_model_tells_rare_subwords_apart():
+    """Of four equally rare subwords, each of two is always followed by its own one of the others."""
+    counts = np.append(np.full(3000, 50.0), np.full(4, 9.0))
+    model = AttentionModel(SubwordClasses.from_counts(counts))
+    a, b, after_a, after_b = model.by.number[-4:]
+    assert len(set(model.by.of_number[[a, b, after_a, after_b]])) == 1
+    pairs = [np.array([a, after_a]), np.array([b, after_b])]
+    model.learn([pairs[i] for i in np.random.default_rng(3).integers(0, 2, 2000)], 300)
+    right, wrong = (model.log_probabilities([np.array(p) for p in pairs]).reshape(2, 3)[:, 1]
+                    for pairs in ([(a, after_a), (b, after_b)], [(a, after_b), (b, after_a)]))
+    assert (right > wrong + 2).all()
+    every = model.log_probabilities([np.array([a, n]) for n in range(model.by.end)]).reshape(-1, 3)[:, 1]
+    end = model.log_probabilities([np.array([a])])[1]
+    assert np.exp(every.astype(float)).sum() + np.exp(end) == pytest.approx(1, abs=1e-3)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     vocabulary = queries.tokenizer_file("byte_bpe_50k.tiktoken")
