@@ -52,8 +52,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Number of tokens of every document, and digests of its ids and of what they decode to."""
-    return queries.token_digests(docs)
+    """Source and token ids of every document, their number, and digests of the ids and of what they decode to."""
+    tokens = queries.token_digests(docs, carry=("source", "ids"))
+    return tokens.withColumn("ids", F.when(F.col("ids") == "", F.array()).otherwise(F.split("ids", ",")).cast("array<int>"))
 
 
 STAGES = [

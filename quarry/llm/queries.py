@@ -40,11 +40,13 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_digests(read(spark, sf_dir, "documents"))
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
+def token_digests(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Number of tokens and digests of every document; ``carry`` names columns to keep, ``ids`` (comma-joined) among them."""
     vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    ids = F.col("_ids")
-    return (docs.select("doc_id", byte_bpe.encode_column(F.col("text"), vocabulary, SPLIT_PATTERN).alias("_ids"))
-            .select("doc_id", F.when(ids == "", 0).otherwise(F.size(F.split(ids, ","))).cast("long").alias("n_tokens"),
+    ids = F.col("ids")
+    kept = [c for c in carry if c != "ids"]
+    return (docs.select("doc_id", *kept, byte_bpe.encode_column(F.col("text"), vocabulary, SPLIT_PATTERN).alias("ids"))
+            .select("doc_id", *carry, F.when(ids == "", 0).otherwise(F.size(F.split(ids, ","))).cast("long").alias("n_tokens"),
                     F.sha2(ids, 256).alias("ids_sha256"),
                     F.sha2(byte_bpe.decode_column(ids, vocabulary, SPLIT_PATTERN), 256).alias("decoded_sha256")))
 
