@@ -220,7 +220,8 @@ def test_attention_model_learns_from_every_document(spark):
     vocabulary = Path(queries.tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes()
     docs = spark.range(4000).selectExpr("id AS doc_id", "concat('tree ', id) AS text")
     subwords = language_model.subwords_in([r.text for r in docs.collect()], vocabulary, queries.SPLIT_PATTERN)
-    model = AttentionModel(SubwordClasses.from_counts(np.bincount(np.concatenate(subwords), minlength=len(vocabulary.splitlines()) + 1)))
+    counts = np.bincount(np.concatenate(subwords), minlength=len(vocabulary.splitlines()) + 1)
+    model = AttentionModel(SubwordClasses.from_counts(counts))
     learned = language_model.train_on_all(model, docs, 40_000, vocabulary, queries.SPLIT_PATTERN)
     assert learned == sum(len(s) + 1 for s in subwords) + language_model.ROUNDS
 
