@@ -5,14 +5,17 @@ Every function takes the session and a data folder and returns one row per docum
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (byte_bpe, fingerprints, language_model, near_duplicates, quality_rules, repeated_text, source_mix,
-                        token_counts, toxicity, url_rules)
+from quarry.llm import (byte_bpe, fingerprints, language_model, near_duplicates, ngram_join, prefix_trie, quality_rules, repeated_text,
+                        source_mix, token_counts, toxicity, url_rules)
 
 SITE_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 BLOCKED_HOSTS = ["*pills*", "*pills*/**", "*spam*", "*spam*/**", "*casino*", "*casino*/**"]
@@ -68,6 +71,11 @@ def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(read(spark, sf_dir, "documents"))
 
 
+def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents joined by links of at least 80% equal five-word n-grams, from an exact join."""
+    return ngram_join.linked_documents(read(spark, sf_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which pages the site rules and host patterns allow or block."""
     pages = read(spark, sf_dir, "pages").select("page_id", "url")
@@ -105,3 +113,44 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         toxicity.toxicity(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix trie of ``turns``, with a digest of the conversations that end in each node."""
+    blocks = prefix_trie.stored(prefix_trie.conversation_blocks(turns, conversations), "conversation-blocks")
+    digests = id_digests(prefix_trie.conversation_ends(blocks))
+    return (prefix_trie.prefix_trie(blocks).join(digests, "node", "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+                    F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256")))
+
+
+def id_digests(ends: DataFrame, ids_a_row: int = 4096) -> DataFrame:
+    """``node`` and SHA-256 of the decimal ``conv_id`` that end there, ascending and joined by commas.
+
+    Ids are joined in short ranges first; a digest then reads its ranges one after the other,
+    so a node where very many conversations end takes little memory.
+    """
+    low = F.col("conv_id") - F.pmod("conv_id", F.lit(ids_a_row))
+    ids = F.transform(F.array_sort(F.collect_list("conv_id")), lambda i: i.cast("string"))
+    ranges = (ends.groupBy(F.col("node.first").alias("first"), F.col("node.second").alias("second"), low.alias("low"))
+              .agg(F.array_join(ids, ",").alias("ids")))
+    digests = (ranges.repartition("first", "second").sortWithinPartitions("first", "second", "low")
+               .mapInPandas(digest_ranges, "first long, second long, ends_sha256 string"))
+    return digests.select(F.struct("first", "second").alias("node"), "ends_sha256")
+
+
+def digest_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One digest for each run of rows with an equal key."""
+    key, digest = None, None
+    for batch in batches:
+        done = []
+        for first, second, ids in zip(batch["first"], batch["second"], batch["ids"]):
+            if (first, second) == key:
+                digest.update(b"," + ids.encode())
+                continue
+            if key is not None:
+                done.append((*key, digest.hexdigest()))
+            key, digest = (first, second), hashlib.sha256(ids.encode())
+        yield pd.DataFrame(done, columns=["first", "second", "ends_sha256"])
+    if key is not None:
+        yield pd.DataFrame([(*key, digest.hexdigest())], columns=["first", "second", "ends_sha256"])
