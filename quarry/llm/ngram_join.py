@@ -191,7 +191,8 @@ def linked_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     together = Window.partitionBy("token")
     lists = stored(heads.repartition("token").dropDuplicates(["token", "content"]).withColumn("listed", F.count("*").over(together))
                    .where("listed > 1"), "prefix-lists")
-    sets = stored(filled.select("content", "codes").join(lists.select("content").distinct(), "content", "left_semi")
+    met = stored(lists.select("content").distinct(), "candidates")  # as a file its size is known, so a short list is broadcast
+    sets = stored(filled.select("content", "codes").join(met, "content", "left_semi")
                   .groupBy("content").agg(F.first("codes").alias("codes")), "candidate-sets")
     short = lists.where(F.col("listed") <= LONG_LIST)
     other = short.select("token", F.col("content").alias("b"), F.col("n").alias("_n"), F.col("place").alias("_place"))
