@@ -167,7 +167,7 @@ def crowd_links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     cells = [placed.select("crowd", "content", "n", "length", "own", F.explode(numbers[name]).alias("k"))
              .selectExpr("crowd", "content", "n", f"{lower} AS lower", f"{step} AS step", f"{p} AS p", f"{q} AS q", f"{side} AS first")
              for name, (lower, step, p, q, side) in meetings.items()]
-    return (cells[0].union(cells[1]).union(cells[2]).join(sets, "content")
+    return (stored(cells[0].union(cells[1]).union(cells[2]), "cells").join(sets, "content")
             .groupBy("crowd", "lower", "step", "p", "q").applyInPandas(link_block(percent), "a long, b long"))
 
 
@@ -199,9 +199,9 @@ def linked_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     total, most = F.col("n") + F.col("_n"), F.least(F.col("n") - F.col("place"), F.col("_n") - F.col("_place"))
     fits = ((F.col("content") < F.col("b")) & (100 * F.least("n", "_n") >= percent * F.greatest("n", "_n"))
             & ((100 + percent) * most >= percent * total))
-    pairs = short.join(other, "token").where(fits).select(F.col("content").alias("a"), "b").distinct()
-    left, right = (sets.select(F.col("content").alias(x), F.col("codes").alias(f"_{x}")) for x in "ab")
-    links = (pairs.join(left, "a").join(right, "b").where(F.pandas_udf(similar(percent), "boolean")("_a", "_b")).select("a", "b")
+    pairs = stored(short.join(other, "token").where(fits).select(F.col("content").alias("a"), "b").distinct(), "pairs")
+    left, right = (pairs.join(sets.select(F.col("content").alias(x), F.col("codes").alias(f"_{x}")), x) for x in "ab")
+    links = (left.join(right, ["a", "b"]).where(F.pandas_udf(similar(percent), "boolean")("_a", "_b")).select("a", "b")
              .union(crowd_links(lists.where(F.col("listed") > LONG_LIST), sets, percent)))
     labels = connected_classes(links)
     classes = (described.select("doc_id", F.col("n").alias("n_shingles"), "content").join(labels, F.col("content") == F.col("node"), "left")
