@@ -184,16 +184,17 @@ def linked_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     description = F.pandas_udf(describe, "n long, content long, codes binary")(word_hashes(F.translate("text", upper, upper.lower())))
-    described = stored(docs.select("doc_id", description.alias("_set")).select("doc_id", "_set.*"), "ngram-sets")
+    described = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), description.alias("_set"))
+                       .select("doc_id", "row", "_set.*"), "ngram-sets")
     filled = described.where("content IS NOT NULL")
     heads = (filled.select("content", "n", "codes")
              .mapInPandas(prefixes(frequency_sketch(filled), percent), "token long, content long, n long, place long"))
     together = Window.partitionBy("token")
     lists = stored(heads.repartition("token").dropDuplicates(["token", "content"]).withColumn("listed", F.count("*").over(together))
                    .where("listed > 1"), "prefix-lists")
-    met = stored(lists.select("content").distinct(), "candidates")  # as a file its size is known, so a short list is broadcast
-    sets = stored(filled.select("content", "codes").join(met, "content", "left_semi")
-                  .groupBy("content").agg(F.first("codes").alias("codes")), "candidate-sets")
+    # One row of each set that met another; as a file its size is known, so Spark broadcasts a short list.
+    met = stored(filled.join(lists.select("content").distinct(), "content", "left_semi").groupBy("content").agg(F.min("row").alias("row")), "candidates")
+    sets = filled.select("row", "codes").join(met, "row").drop("row")
     short = lists.where(F.col("listed") <= LONG_LIST)
     other = short.select("token", F.col("content").alias("b"), F.col("n").alias("_n"), F.col("place").alias("_place"))
     total, most = F.col("n") + F.col("_n"), F.least(F.col("n") - F.col("place"), F.col("_n") - F.col("_place"))
