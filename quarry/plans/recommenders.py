@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import ratings as rt
 from quarry.operators import recommend as rc
-from quarry.sources.sinks import materialize
+from quarry.sources.stored import stored_table, table_paths
 from quarry.tables import read_table
 
+RATED = ("ratings", "members", "movies")  # the tables that clean ratings come from
+
 
 def split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(train, test, movies): clean ratings split at the train cut-off."""
@@ -23,9 +25,9 @@ def center_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similarity_table(spark: SparkSession, root: str) -> DataFrame:
-    """The member similarity table, computed once and stored for reuse."""
-    train, _, _ = split(spark, root)
-    return materialize(rc.user_similarity(rc.center_ratings(train)), "user_similarity")
+    """The member similarity table, computed once for the same ratings and read by all jobs that need it."""
+    return stored_table(spark, "user-similarity", table_paths(root, *RATED),
+                        lambda: rc.user_similarity(rc.center_ratings(split(spark, root)[0])))
 
 
 def user_similarity(spark: SparkSession, root: str) -> DataFrame:
@@ -59,27 +61,36 @@ def feature_profiles(spark: SparkSession, root: str) -> DataFrame:
     return rc.feature_profiles(train, movies)
 
 
+def profile_table(spark: SparkSession, root: str) -> DataFrame:
+    """The members' genre profiles, stored for the jobs that compare or group them."""
+    return stored_table(spark, "genre-profiles", table_paths(root, *RATED), lambda: feature_profiles(spark, root))
+
+
 def profile_similarity(spark: SparkSession, root: str) -> DataFrame:
-    """Profile similarity, stored once for reuse by later jobs."""
-    train, _, movies = split(spark, root)
-    profiles = materialize(rc.feature_profiles(train, movies), "feature_profiles")
-    return materialize(rc.profile_similarity(profiles), "profile_similarity")
+    """Profile similarity, computed once for the same ratings and read by later jobs."""
+    return stored_table(spark, "profile-similarity", table_paths(root, *RATED), lambda: rc.profile_similarity(profile_table(spark, root)))
 
 
 def cluster_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    train, _, movies = split(spark, root)
-    profiles = materialize(rc.feature_profiles(train, movies), "feature_profiles")
-    vectors, dim = rc.profile_vectors(profiles, train)
-    return rc.kmeans_fixed_point(vectors, dim, k)
+    """``k`` groups of members with like profiles, stored, so that all jobs see the same grouping."""
+    def build() -> DataFrame:
+        vectors, dim = rc.profile_vectors(profile_table(spark, root), split(spark, root)[0])
+        return rc.kmeans_fixed_point(vectors, dim, k)
+    return stored_table(spark, f"member-clusters-{k}", table_paths(root, *RATED), build)
 
 
 def cluster_mean_predictions(spark: SparkSession, root: str, clusters: DataFrame | None = None) -> DataFrame:
     """Cluster-mean predictions; clusters come from :func:`cluster_users` unless given."""
     train, test, _ = split(spark, root)
-    clusters = clusters if clusters is not None else materialize(cluster_users(spark, root), "clusters")
+    clusters = clusters if clusters is not None else cluster_users(spark, root)
     return rc.predict_cluster_mean(test, train, clusters)
 
 
+def cluster_mae(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute error of the cluster-mean predictions over all test ratings."""
+    return rc.mean_absolute_error(cluster_mean_predictions(spark, root))
+
+
 def content_based_predictions(spark: SparkSession, root: str) -> DataFrame:
     train, test, movies = split(spark, root)
     return rc.predict_content_based(test, rc.feature_profiles(train, movies), movies)
@@ -88,7 +99,7 @@ def content_based_predictions(spark: SparkSession, root: str) -> DataFrame:
 def cluster_topn_eval(spark: SparkSession, root: str) -> DataFrame:
     """Precision and recall at 10 and 20 of cluster top-N lists with a profile-distance fallback."""
     train, test, movies = split(spark, root)
-    clusters = materialize(cluster_users(spark, root), "clusters")
+    clusters = cluster_users(spark, root)
     sims = profile_similarity(spark, root)
     ranked = rc.topn_by_cluster(test, train, clusters, sims)
     return rc.precision_recall_at_n(ranked, test)
