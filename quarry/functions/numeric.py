@@ -27,3 +27,16 @@ def sigmoid(z: Column) -> Column:
 def log_sigmoid(z: Column) -> Column:
     """ln(sigmoid(z)) computed without overflow: -log1p(e^-|z|) + min(z, 0)."""
     return F.least(z, F.lit(0.0)) - F.log1p(F.exp(-F.abs(z)))
+
+
+def log_softmax(logits: Column) -> Column:
+    """Log probability of each class from an array of logits, without overflow for extreme ones."""
+    def of(z: Column) -> Column:
+        top = F.array_max(z)
+        return F.transform(z, lambda x: x - top - F.log(F.aggregate(z, F.lit(0.0), lambda s, y: s + F.exp(y - top))))
+    return F.transform(F.array(logits), of)[0]  # the lambda evaluates the logits once
+
+
+def best_class(scores: Column) -> Column:
+    """Place of the highest score, from 0; the first of equal ones. NULL for an empty array."""
+    return F.transform(F.array(scores), lambda z: F.nullif(F.array_position(z, F.array_max(z)), F.lit(0)) - 1)[0].cast("int")
