@@ -69,6 +69,7 @@ class BpeDatabase:
         self.db.register("vocabulary_rows", pd.DataFrame({"id": list(ranks.values()), "hex": [t.hex() for t in ranks]}))
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM vocabulary_rows")
         self.known: dict[str, str] = {}
+        self.older: dict[str, str] = {}
 
     def merge(self, pieces: list[str]) -> dict[str, str]:
         """The comma-joined token ids of each of the distinct ``pieces``."""
@@ -81,13 +82,17 @@ class BpeDatabase:
 
     def encode(self, texts: list[str]) -> list[str]:
         """The token ids of each text, joined by commas."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
         split = [self.split(t) for t in texts]
-        new = [p for p in {p: None for pieces in split for p in pieces} if p not in self.known]
-        long = [p for p in new if len(p.encode()) > LONG_PIECE]
-        ids = self.known | {p: ",".join(map(str, self.library.encode_ordinary(p))) for p in long} if long else self.known
-        short, size, start = [p for p in new if p not in ids], 0, 0
+        ids, short = {}, []
+        for piece in dict.fromkeys(p for pieces in split for p in pieces):
+            merged = self.known.get(piece) or self.older.get(piece)
+            if merged:
+                self.known[piece] = ids[piece] = merged
+            elif len(piece.encode()) > LONG_PIECE:
+                ids[piece] = ",".join(map(str, self.library.encode_ordinary(piece)))
+            else:
+                short.append(piece)
+        size = start = 0
         for i, piece in enumerate(short):
             size += len(piece)
             if size >= QUERY_BYTES or i == len(short) - 1:
@@ -95,6 +100,8 @@ class BpeDatabase:
                 self.known.update(merged)
                 ids.update(merged)
                 size, start = 0, i + 1
+        if len(self.known) > REMEMBERED // 2:  # pieces not seen again until the next time are forgotten
+            self.older, self.known = self.known, {}
         return [",".join(map(ids.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: list[str]) -> list[bytes]:
@@ -160,3 +167,22 @@ def decode_column(ids: Column, vocabulary_file: str, pattern: str) -> Column:
         return pd.Series(database(vocabulary, pattern).decode(lists.tolist()), dtype=object)
 
     return decode(F.coalesce(ids, F.lit("")))
+
+
+def round_trip_column(text: Column, vocabulary_file: str, pattern: str) -> Column:
+    """``ids`` as :func:`encode_column` gives them, and ``decoded``, the bytes that these ids stand for.
+
+    Both come from one function, so a task keeps one database.
+    """
+    with open(vocabulary_file, "rb") as f:
+        vocabulary = f.read()
+
+    @F.pandas_udf("ids string, decoded binary")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
+        db, rows = database(vocabulary, pattern), []
+        for batch in batches_of(texts.tolist()):
+            ids = db.encode(batch)
+            rows += zip(ids, db.decode(ids))
+        return pd.DataFrame(rows, columns=["ids", "decoded"], dtype=object)
+
+    return round_trip(F.coalesce(text, F.lit("")))

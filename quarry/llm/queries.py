@@ -48,10 +48,10 @@ def token_digests(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     ids = F.col("ids")
     kept = [c for c in carry if c != "ids"]
-    return (docs.select("doc_id", *kept, byte_bpe.encode_column(F.col("text"), vocabulary, SPLIT_PATTERN).alias("ids"))
+    both = byte_bpe.round_trip_column(F.col("text"), vocabulary, SPLIT_PATTERN)
+    return (docs.select("doc_id", *kept, both.alias("_both")).select("doc_id", *kept, "_both.*")
             .select("doc_id", *carry, F.when(ids == "", 0).otherwise(F.size(F.split(ids, ","))).cast("long").alias("n_tokens"),
-                    F.sha2(ids, 256).alias("ids_sha256"),
-                    F.sha2(byte_bpe.decode_column(ids, vocabulary, SPLIT_PATTERN), 256).alias("decoded_sha256")))
+                    F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
 
 
 def edited_document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -91,6 +91,28 @@ def test_bpe_round_trip(docs):
         assert bytes(r.back).decode() == (r.text or "")
 
 
+def test_bpe_round_trip_in_one_function(docs):
+    path = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    both = byte_bpe.round_trip_column(F.col("text"), path, queries.SPLIT_PATTERN)
+    for r in docs.select("text", both.alias("b"), byte_bpe.encode_column(F.col("text"), path, queries.SPLIT_PATTERN).alias("ids")).collect():
+        assert r.b.ids == r.ids and bytes(r.b.decoded).decode() == (r.text or "")
+
+
+def test_bpe_forgets_only_pieces_not_seen_again(monkeypatch):
+    path = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 6)
+    db = byte_bpe.BpeDatabase(byte_bpe.parse_ranks(Path(path).read_bytes()), queries.SPLIT_PATTERN)
+    merged = []
+    merge = db.merge
+    monkeypatch.setattr(db, "merge", lambda pieces: merged.extend(pieces) or merge(pieces))
+    for rare in ("alpha beta gamma", "delta epsilon zeta", "eta theta iota"):
+        text = f"often {rare}"
+        assert db.encode([text, ""]) == [",".join(map(str, db.library.encode_ordinary(text))), ""]
+    assert merged.count("often") == 1
+    db.encode(["alpha"])
+    assert merged.count("alpha") == 2
+
+
 def test_source_mix_meets_targets(docs):
     got = source_mix.mix_sources(docs).collect()
     sizes, order = Counter(), [None, "a", "b", "é"]
