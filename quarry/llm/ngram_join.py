@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.llm.near_duplicates import connected_classes, mix, shingle_sets, stored, word_hashes
 
 SKETCH_BITS, SLICE_BITS = 22, 16  # counters of the frequency sketch, and of the slices it is added up in
-LONG_LIST = 32                    # documents that may share a prefix n-gram and still be paired one by one
+LONG_LIST = 8                     # documents that may share a prefix n-gram and still be paired one by one
 BLOCK_SHINGLES = 2**17            # n-grams in a block of a crowd
 BLOCK_DOCUMENTS = 1000            # and the most documents in one
 COLUMNS = 4096                    # n-grams in one matrix product
