@@ -146,8 +146,8 @@ def link_block(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return run
 
 
-def crowd_links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among documents that meet in frequent prefix n-grams (``token``, ``content``, ``n``)."""
+def crowd_cells(lists: DataFrame, percent: int) -> DataFrame:
+    """Which documents that meet in frequent prefix n-grams (``token``, ``content``, ``n``) to compare in which cell."""
     first = lists.groupBy("content").agg(F.min("token").alias("_first"))
     tokens = connected_classes(lists.join(first, "content").select(F.col("token").alias("a"), F.col("_first").alias("b")).distinct())
     # Sets that are similar enough are in the same class of lengths or in neighbouring ones.
@@ -167,8 +167,7 @@ def crowd_links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     cells = [placed.select("crowd", "content", "n", "length", "own", F.explode(numbers[name]).alias("k"))
              .selectExpr("crowd", "content", "n", f"{lower} AS lower", f"{step} AS step", f"{p} AS p", f"{q} AS q", f"{side} AS first")
              for name, (lower, step, p, q, side) in meetings.items()]
-    return (stored(cells[0].union(cells[1]).union(cells[2]), "cells").join(sets, "content")
-            .groupBy("crowd", "lower", "step", "p", "q").applyInPandas(link_block(percent), "a long, b long"))
+    return cells[0].union(cells[1]).union(cells[2])
 
 
 def linked_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -192,18 +191,21 @@ def linked_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     together = Window.partitionBy("token")
     lists = stored(heads.repartition("token").dropDuplicates(["token", "content"]).withColumn("listed", F.count("*").over(together))
                    .where("listed > 1"), "prefix-lists")
-    # One row of each set that met another; as a file its size is known, so Spark broadcasts a short list.
-    met = stored(filled.join(lists.select("content").distinct(), "content", "left_semi").groupBy("content").agg(F.min("row").alias("row")), "candidates")
-    sets = filled.select("row", "codes").join(met, "row").drop("row")
     short = lists.where(F.col("listed") <= LONG_LIST)
     other = short.select("token", F.col("content").alias("b"), F.col("n").alias("_n"), F.col("place").alias("_place"))
     total, most = F.col("n") + F.col("_n"), F.least(F.col("n") - F.col("place"), F.col("_n") - F.col("_place"))
     fits = ((F.col("content") < F.col("b")) & (100 * F.least("n", "_n") >= percent * F.greatest("n", "_n"))
             & ((100 + percent) * most >= percent * total))
     pairs = stored(short.join(other, "token").where(fits).select(F.col("content").alias("a"), "b").distinct(), "pairs")
+    cells = stored(crowd_cells(lists.where(F.col("listed") > LONG_LIST), percent), "cells")
+    # The n-grams of one row of each set that is still to compare; they take more room than all else.
+    compared = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).union(cells.select("content")).distinct()
+    row_of = filled.join(compared, "content", "left_semi").groupBy("content").agg(F.min("row").alias("row"))
+    sets = stored(filled.select("row", "codes").join(stored(row_of, "compared-rows"), "row").drop("row"), "compared-sets")
     left, right = (pairs.join(sets.select(F.col("content").alias(x), F.col("codes").alias(f"_{x}")), x) for x in "ab")
     links = (left.join(right, ["a", "b"]).where(F.pandas_udf(similar(percent), "boolean")("_a", "_b")).select("a", "b")
-             .union(crowd_links(lists.where(F.col("listed") > LONG_LIST), sets, percent)))
+             .union(cells.join(sets, "content").groupBy("crowd", "lower", "step", "p", "q")
+                    .applyInPandas(link_block(percent), "a long, b long")))
     labels = connected_classes(links)
     classes = (described.select("doc_id", F.col("n").alias("n_shingles"), "content").join(labels, F.col("content") == F.col("node"), "left")
                .withColumn("label", F.coalesce("label", "content")))

@@ -109,8 +109,8 @@ def test_bpe_forgets_only_pieces_not_seen_again(monkeypatch):
         text = f"often {rare}"
         assert db.encode([text, ""]) == [",".join(map(str, db.library.encode_ordinary(text))), ""]
     assert merged.count("often") == 1
-    db.encode(["alpha"])
-    assert merged.count("alpha") == 2
+    db.encode([" alpha"])
+    assert merged.count(" alpha") == 2
 
 
 def test_source_mix_meets_targets(docs):
