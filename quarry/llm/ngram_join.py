@@ -199,10 +199,11 @@ def linked_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     pairs = stored(short.join(other, "token").where(fits).select(F.col("content").alias("a"), "b").distinct(), "pairs")
     cells = stored(crowd_cells(lists.where(F.col("listed") > LONG_LIST), percent), "cells")
     # The n-grams of one row of each set that is still to compare; they take more room than all else.
+    # They are always shuffled, as the lists they are joined with grow with the corpus.
     compared = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).union(cells.select("content")).distinct()
     row_of = filled.join(compared, "content", "left_semi").groupBy("content").agg(F.min("row").alias("row"))
-    sets = stored(filled.select("row", "codes").join(stored(row_of, "compared-rows"), "row").drop("row"), "compared-sets")
-    left, right = (pairs.join(sets.select(F.col("content").alias(x), F.col("codes").alias(f"_{x}")), x) for x in "ab")
+    sets = stored(filled.select("row", "codes").join(row_of.hint("merge"), "row").drop("row"), "compared-sets").hint("merge")
+    left, right = (pairs.join(sets.select(F.col("content").alias(x), F.col("codes").alias(f"_{x}")).hint("merge"), x) for x in "ab")
     links = (left.join(right, ["a", "b"]).where(F.pandas_udf(similar(percent), "boolean")("_a", "_b")).select("a", "b")
              .union(cells.join(sets, "content").groupBy("crowd", "lower", "step", "p", "q")
                     .applyInPandas(link_block(percent), "a long, b long")))
