@@ -92,3 +92,24 @@ def bloom_lookup_audit(profiles: DataFrame, keys: Sequence[str] = LOOKUP_KEYS,
                               F.col(f"m{i}").alias("false_neg"))
                      for i, key in enumerate(keys)])
     return counts.select(F.inline(rows))
+
+
+def signed_nodes(profiles: DataFrame, combine: str = "or") -> DataFrame:
+    """One row per node and distinct raw tag of its current version, to store for lookups.
+
+    ``part`` holds the tag's own bits and ``signature`` those of all tags of the node.
+    """
+    cur = current_versions(profiles.select("node_id", "updated_at", "interests", "handle"), ["updated_at", "interests", "handle"])
+    tags = F.array_distinct(raw_tags(F.col("interests")))
+    rows = cur.select("node_id", "interests", signature(raw_tags(F.col("interests")), combine).alias("signature"), F.explode(tags).alias("tag"))
+    return rows.withColumn("part", tag_bits(F.col("tag")))
+
+
+def interest_lookup(keys: DataFrame, signed: DataFrame) -> DataFrame:
+    """``key``, ``node_id`` and ``interests`` of every node of :func:`signed_nodes` that lists a key exactly.
+
+    A table of keys is looked up at once: a key meets the tags that have its bits by an equi-join,
+    and those that only share the bits are left out.
+    """
+    wanted = keys.select("key").where("key IS NOT NULL").distinct().withColumn("part", tag_bits(F.col("key")))
+    return signed.join(wanted, "part").where(F.col("tag") == F.col("key")).select("key", "node_id", "interests")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import geometry, graph, tags
+from quarry.plans.search import term_counts
 from quarry.session import fresh_path
+from quarry.sources.stored import stored_job
 from quarry.sources.upsert import UpsertTable
 from quarry.tables import read_table
 
@@ -46,6 +49,12 @@ def bloom_lookup_audit(spark: SparkSession, root: str) -> DataFrame:
     return tags.bloom_lookup_audit(read_table(spark, root, "profiles"))
 
 
+def interest_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The nodes that list a word of the article corpus as an interest, for every word; signatures are stored for later lookups."""
+    signed = stored_job(spark, root, "signed-nodes", ["profiles"], tags.signed_nodes)
+    return tags.interest_lookup(term_counts(spark, root).select(F.col("term").alias("key")), signed)
+
+
 def profile_upsert(spark: SparkSession, root: str, path: str | None = None,
                    n_batches: int = 3) -> DataFrame:
     """Merge profile versions into the current node table, written batch by batch and read merged.
@@ -54,7 +63,6 @@ def profile_upsert(spark: SparkSession, root: str, path: str | None = None,
     carries versions in no particular order; the merged table does not
     depend on how the versions were batched.
     """
-    from pyspark.sql import functions as F
     profiles = read_table(spark, root, "profiles").select(*tags.PROFILE_COLUMNS)
     table = UpsertTable(spark, path or fresh_path(spark, "profiles_current"), ["node_id"],
                         tags.CURRENT_ORDER)
