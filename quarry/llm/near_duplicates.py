@@ -8,22 +8,25 @@ fill all coordinates within a short time, so most of their elements get no dart
 
 Documents are compared as sets of five-word shingles of weight 1. Those that agree on a band
 of the signature are candidates; candidates are linked if their exact similarity reaches the
-threshold, and linked documents form classes.
+threshold, and linked documents form classes. All documents of a band are compared with its
+first few. Only bands that are still of several classes then, as large groups of rather similar
+texts have them, are compared throughout, block by block.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import fresh_path
+from quarry.llm.set_links import connected_classes, link_block, pack, similar, stored
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 6  # at a similarity of 0.8, all bands miss a pair with probability 5e-6
 FIRST_RATE = 1 / 32  # darts per element in the first stretch of time; every later one doubles all time so far
-WORTHWHILE = 0.05     # rounds of comparing with one candidate go on while they link this share of the first one's links
+LEADERS = 8          # documents of a band that all others of the band are compared with
+BLOCK = 1000         # documents in a block of a crowd
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -97,7 +100,7 @@ def word_hashes(text: Column) -> Column:
 
 
 def describe_sets(words: pd.Series) -> pd.DataFrame:
-    """Hash of the shingle set, one hash per band, and the shingles as 32-bit numbers."""
+    """Size and hash of the shingle set, one hash per band, and the packed shingles."""
     rows = []
     for start in range(0, len(words), 500):
         sets = shingle_sets(words.iloc[start:start + 500].tolist())
@@ -108,109 +111,81 @@ def describe_sets(words: pd.Series) -> pd.DataFrame:
             band = mix(band * np.uint64(0x2545F4914F6CDD1D) + signature[:, :, k], k + 1)
         for shingles, bands in zip(sets, band.view(np.int64)):
             content = mix(np.add.reduce(mix(shingles, 3), keepdims=True), len(shingles)).view(np.int64)[0]
-            short = np.unique((shingles >> np.uint64(32)).astype(np.uint32)).tobytes()
-            rows.append((int(content), bands, short) if len(shingles) else (None, [], b""))
-    return pd.DataFrame(rows, columns=["content", "bands", "shingles"])
+            rows.append((len(shingles), int(content), bands, pack(shingles)) if len(shingles) else (0, None, [], b""))
+    return pd.DataFrame(rows, columns=["n", "content", "bands", "codes"])
 
 
-def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Jaccard similarity of two sets stored as sorted distinct 32-bit numbers."""
-    out = []
-    for x, y in zip(a, b):
-        both = np.sort(np.concatenate([np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)]))
-        shared = int((both[1:] == both[:-1]).sum())
-        out.append(shared / (len(both) - shared))
-    return pd.Series(out, dtype="float64")
-
-
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written to the shared folder and read back.
-
-    A loop over checkpoints would hand ever longer column constraints from plan to plan; a
-    table read from files has none.
-    """
-    path = fresh_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
+def crowd_cells(placed: DataFrame) -> DataFrame:
+    """Which documents of bands with several classes (``band``, ``content``, ``label``) to compare in which cell.
 
-def connected_classes(links: DataFrame) -> DataFrame:
-    """``node`` and ``label`` (its class's least node) for every node of ``links`` (``a``, ``b``).
-
-    Every node takes the least label around it and then its label's label, until none changes.
-    The joins are merges: broadcasts of every step would pile up in the driver's memory.
+    Bands with a document in common make a crowd. Its largest class is not compared within
+    itself; all other documents are compared with it and with each other.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = stored(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("label")),
-                    "labels")
-    while True:
-        around = (both.join(labels.hint("merge"), F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("_near")))
-        nearer = (labels.join(around.hint("merge"), F.col("node") == F.col("a"))
-                  .select("node", F.col("label").alias("_old"), F.least("label", "_near").alias("label")))
-        jumps = nearer.select(F.col("node").alias("_via"), F.col("label").alias("_next"))
-        after = stored(nearer.join(jumps.hint("merge"), F.col("label") == F.col("_via"), "left")
-                       .select("node", "_old", F.least("label", F.coalesce("_next", "label")).alias("label")), "labels")
-        labels = after.drop("_old")
-        if after.where("label <> _old").isEmpty():
-            return labels
-
-
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    first = placed.groupBy("content").agg(F.min("band").alias("_first"))
+    bands = connected_classes(placed.join(first, "content").select(F.col("band").alias("a"), F.col("_first").alias("b")).distinct())
+    crowds = stored(placed.join(bands.withColumnRenamed("label", "crowd"), F.col("band") == F.col("node"))
+                    .select("crowd", "content", "label").distinct(), "crowds")
+    classes = crowds.groupBy("crowd", "label").agg(F.count("*").alias("_n"))
+    sizes = classes.groupBy("crowd").agg(F.max(F.struct("_n", "label")).alias("_main"), F.sum("_n").alias("_all")).select(
+        "crowd", F.col("_main.label").alias("_main"), F.ceil(F.col("_main._n") / BLOCK).alias("main_blocks"),
+        F.ceil((F.col("_all") - F.col("_main._n")) / BLOCK).alias("blocks"))
+    dealt = (crowds.join(sizes, "crowd").withColumn("main", F.col("label") == F.col("_main"))
+             .withColumn("own", F.pmod(F.xxhash64("content"), F.when(F.col("main"), F.col("main_blocks")).otherwise(F.col("blocks")))))
+    # A cell is a block p of the other documents with another one, q, or with a block q of the largest class.
+    number = {n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)).alias("k") for n in ("blocks", "main_blocks")}
+    main, others = dealt.where("main"), dealt.where("NOT main")
+    return (others.select("crowd", "content", "own", number["blocks"])
+            .selectExpr("crowd", "content", "false AS main", "least(own, k) AS p", "greatest(own, k) AS q", "own <= k AS first")
+            .union(others.select("crowd", "content", "own", number["main_blocks"])
+                   .selectExpr("crowd", "content", "true", "own", "k", "true"))
+            .union(main.select("crowd", "content", "own", number["blocks"]).selectExpr("crowd", "content", "true", "k", "own", "false")))
+
+
+def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The near-duplicate class of every document.
 
     Returns one row per row of ``docs`` (``doc_id``, ``text``): ``doc_id`` and ``class_id``,
     the least id of its class. Two documents are linked if the Jaccard similarity of their
-    sets of five-word shingles is at least ``threshold``; a text of one to four words is one
-    shingle. Texts with equal sets count once, however many there are. A text without words
-    (NULL, empty or blank) is like no other and is its own class.
-
-    Candidates of a band are first compared with one of them, in rounds as long as that
-    links many; only pairs of a band that are then still in different classes are compared
-    one by one. So large groups of copies cost one comparison a document, and no link
-    between classes is lost.
+    sets of five-word shingles is at least ``percent`` percent; a text of one to four words is
+    one shingle. Texts with equal sets count once, however many there are. A text without words
+    (NULL, empty or blank) is like no other and is its own class. Other columns are ignored.
+
+    Every document of a band is compared with the band's first ``LEADERS`` in hashed order, which
+    settles small bands and large groups of copies. What is left are larger bands of several
+    classes: their documents are compared in blocks, so no link between classes is lost.
     """
-    spark = docs.sparkSession
-    describe = F.pandas_udf(describe_sets, "content long, bands array<long>, shingles binary")
-    similarity = F.pandas_udf(jaccard, "double")
+    describe = F.pandas_udf(describe_sets, "n long, content long, bands array<long>, codes binary")
     described = stored(docs.select("doc_id", describe(word_hashes(F.col("text"))).alias("_set")).select("doc_id", "_set.*"),
                        "shingle-sets")
     members = (described.where("content IS NOT NULL").select("content", "bands").dropDuplicates(["content"])
                .select("content", F.explode("bands").alias("band")))
-    shared = members.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1").select("band")
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(shared, "band"), "band-members")
     sets = stored(described.join(members.select("content").distinct(), "content", "left_semi")
-                  .groupBy("content").agg(F.first("shingles").alias("shingles")), "candidate-sets")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        left = sets.select(F.col("content").alias("a"), F.col("shingles").alias("_of_a"))
-        right = sets.select(F.col("content").alias("b"), F.col("shingles").alias("_of_b"))
-        return stored(pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where(similarity("_of_a", "_of_b") >= threshold)
-                      .select("a", "b"), "links")
-
-    links = spark.createDataFrame([], "a long, b long")
-    placed = members.withColumn("label", F.col("content"))
-    turn, first, new = 0, None, None
-    while first is None or new > first * WORTHWHILE:
-        pivots = placed.groupBy("band").agg(F.min(F.struct(F.xxhash64("content", F.lit(turn)).alias("_rank"), "content",
-                                                           "label")).alias("_pivot"))
-        found = linked(placed.join(pivots.hint("merge"), "band").where("label <> _pivot.label")
-                       .groupBy(F.col("content").alias("a")).agg(F.min("_pivot").alias("_p"))
-                       .select("a", F.col("_p.content").alias("b")))
-        turn, new = turn + 1, found.count()
-        first = new if first is None else first
-        if new:
-            links = links.union(found)
-            placed = stored(with_labels(members, links), "band-members")
-    other = placed.select("band", F.col("content").alias("b"), F.col("label").alias("_other"))
-    links = links.union(linked(placed.withColumnRenamed("content", "a").join(other, "band")
-                               .where("a < b AND label <> _other").select("a", "b").distinct()))
-    classes = (with_labels(described.select("doc_id", "content"), links))
+                  .groupBy("content").agg(F.first("n").alias("n"), F.first("codes").alias("codes")), "candidate-sets")
+
+    in_order = Window.partitionBy("band").orderBy(F.xxhash64("content"), "content")
+    leaders = (members.withColumn("_nth", F.row_number().over(in_order)).where(F.col("_nth") <= LEADERS)
+               .select("band", F.col("content").alias("_leader")))
+    pairs = (members.join(leaders.hint("merge"), "band").where("content <> _leader")
+             .select(F.least("content", "_leader").alias("a"), F.greatest("content", "_leader").alias("b")).distinct())
+    for x in "ab":
+        pairs = pairs.join(sets.select(F.col("content").alias(x), F.col("codes").alias(f"_{x}")).hint("merge"), x)
+    links = pairs.where(F.pandas_udf(similar(percent), "boolean")("_a", "_b")).select("a", "b")
+    labels = connected_classes(links)
+
+    placed = with_labels(members.where(F.col("size") > LEADERS + 1), labels)
+    mixed = placed.groupBy("band").agg(F.min("label").alias("_l"), F.max("label").alias("_m")).where("_l < _m").select("band")
+    cells = crowd_cells(stored(placed.join(mixed, "band").select("band", "content", "label"), "mixed-bands"))
+    more = (cells.join(sets.hint("merge"), "content").groupBy("crowd", "main", "p", "q")
+            .applyInPandas(link_block(percent), "a long, b long"))
+    labels = connected_classes(more.union(labels.select("node", "label")))
+    classes = with_labels(described.select("doc_id", "content"), labels)
     least = classes.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("_least"))
     return classes.join(least, "label", "left").select("doc_id", F.coalesce("_least", "doc_id").alias("class_id"))
 
 
-def with_labels(rows: DataFrame, links: DataFrame) -> DataFrame:
+def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """``rows`` with the class label of their ``content``, which is itself where nothing is linked."""
-    labels = connected_classes(links).withColumnRenamed("label", "_label")
-    return (rows.join(labels.hint("merge"), F.col("content") == F.col("node"), "left")
+    return (rows.join(labels.withColumnRenamed("label", "_label").hint("merge"), F.col("content") == F.col("node"), "left")
             .withColumn("label", F.coalesce("_label", "content")).drop("node", "_label"))

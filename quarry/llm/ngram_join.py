@@ -19,25 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.near_duplicates import connected_classes, mix, shingle_sets, stored, word_hashes
+from quarry.llm.near_duplicates import mix, shingle_sets, word_hashes
+from quarry.llm.set_links import connected_classes, link_block, pack, similar, stored, unpack
 
 SKETCH_BITS, SLICE_BITS = 22, 16  # counters of the frequency sketch, and of the slices it is added up in
 LONG_LIST = 8                     # documents that may share a prefix n-gram and still be paired one by one
 BLOCK_SHINGLES = 2**17            # n-grams in a block of a crowd
 BLOCK_DOCUMENTS = 1000            # and the most documents in one
-COLUMNS = 4096                    # n-grams in one matrix product
-RANGES = np.arange(1, 16, dtype=np.uint64) << np.uint64(44)
-
-
-def pack(codes: np.ndarray) -> bytes:
-    """Sorted 64-bit codes by their first 48 bits."""
-    return (codes >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
-    return wide.view(np.uint64).ravel()
 
 
 def describe(words: pd.Series) -> pd.DataFrame:
@@ -94,58 +82,6 @@ def prefixes(sketch: np.ndarray, percent: int) -> Callable[[Iterator[pd.DataFram
     return run
 
 
-def similar(percent: int) -> Callable[[pd.Series, pd.Series], pd.Series]:
-    """Whether two sets are similar enough, from counts in ranges of codes and then exactly."""
-    def run(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right):
-            a, b = unpack(a), unpack(b)
-            total = len(a) + len(b)
-            needed = -(-percent * total // (100 + percent))  # n-grams in common
-            apart = np.diff(np.searchsorted(a, RANGES) - np.searchsorted(b, RANGES), prepend=0, append=len(a) - len(b))
-            if np.abs(apart).sum() > total - 2 * needed:
-                out.append(False)
-                continue
-            both = np.sort(np.concatenate([a, b]))
-            out.append(int((both[1:] == both[:-1]).sum()) >= needed)
-        return pd.Series(out, dtype=bool)
-    return run
-
-
-def link_block(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Links that join the same documents as all similar pairs between a cell's two blocks do.
-
-    ``first`` marks the rows of the first block; a cell with one block compares it with itself.
-    """
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        size, content = rows["n"].to_numpy(), rows["content"].to_numpy()
-        left, right = np.flatnonzero(rows["first"]), np.flatnonzero(~rows["first"])
-        right = right if len(right) else left
-        codes, owner = unpack(b"".join(rows["codes"])), np.repeat(np.arange(len(rows)), size)
-        order = np.argsort(codes, kind="stable")
-        codes, owner = codes[order], owner[order]
-        start = np.flatnonzero(np.diff(codes, prepend=~codes[:1]) != 0)
-        length = np.diff(start, append=len(codes))
-        owner = owner[np.repeat(length > 1, length)]  # n-grams of one document alone don't matter
-        column = np.repeat(np.arange((length > 1).sum()), length[length > 1])
-        common = np.zeros((len(left), len(right)), np.float32)
-        for at in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
-            inside = slice(*np.searchsorted(column, [at, at + COLUMNS]))
-            has = np.zeros((len(rows), COLUMNS), np.float32)
-            has[owner[inside], column[inside] - at] = 1
-            common += has[left] @ has[right].T
-        linked = common >= -(-percent * (size[left][:, None] + size[right]) // (100 + percent))
-        label, before = np.arange(len(rows)), None
-        while before is None or (label != before).any():
-            before = label.copy()
-            label[left] = np.minimum(label[left], np.where(linked, label[right], len(rows)).min(axis=1, initial=len(rows)))
-            label[right] = np.minimum(label[right], np.where(linked, label[left][:, None], len(rows)).min(axis=0, initial=len(rows)))
-            label = label[label]
-        moved = np.flatnonzero(label != np.arange(len(rows)))
-        return pd.DataFrame({"a": content[moved], "b": content[label[moved]]})
-    return run
-
-
 def crowd_cells(lists: DataFrame, percent: int) -> DataFrame:
     """Which documents that meet in frequent prefix n-grams (``token``, ``content``, ``n``) to compare in which cell."""
     first = lists.groupBy("content").agg(F.min("token").alias("_first"))

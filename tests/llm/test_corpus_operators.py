@@ -184,7 +184,7 @@ def test_fingerprints(docs, rows, monkeypatch):
     assert fingerprints.containment(a, b) > 0.95 and fingerprints.containment(a, a) == 1
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+def classes_of_all_pairs(rows):
     def shingles(text):
         own = words(text)
         return {tuple(own[i:i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
@@ -197,8 +197,27 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     members = defaultdict(list)
     for (doc_id, _), x in zip(sets, label):
         members[x].append(doc_id)
-    expected = Counter((i, min((m for m in ids if m is not None), default=None)) for ids in members.values() for i in ids)
-    assert Counter(tuple(r) for r in near_duplicates.near_duplicate_classes(docs).collect()) == expected
+    return Counter((i, min((m for m in ids if m is not None), default=None)) for ids in members.values() for i in ids)
+
+
+def test_near_duplicates_match_all_pairs(docs, rows):
+    assert Counter(tuple(r) for r in near_duplicates.near_duplicate_classes(docs).collect()) == classes_of_all_pairs(rows)
+
+
+@pytest.mark.parametrize("leaders", [8, 1])
+def test_crowded_bands_are_compared_throughout(spark, monkeypatch, leaders):
+    monkeypatch.setattr(near_duplicates, "LEADERS", leaders)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(300)]
+    rows = []
+    for i in range(60):  # texts that differ from the first in 3 to 9 words: some pairs are similar enough, others just not
+        changed = rng.sample(range(300), 3 + i % 7)
+        rows.append((i, " ".join(f"x{i}" if k in changed else w for k, w in enumerate(base))))
+    expected = classes_of_all_pairs(rows)
+    assert 5 < len({c for _, c in expected}) < 55
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(tuple(r) for r in found.collect()) == expected
 
 
 def test_dart_signatures_estimate_weighted_similarity():
