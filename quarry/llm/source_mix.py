@@ -19,6 +19,7 @@ from quarry.session import fresh_path
 DIGIT_BITS = 12
 HASH_BITS = 60  # five digits
 MOST_COPIES = 3
+FEW_SOURCES = 100_000  # sources whose plan is sent to every executor
 
 
 def word_count(text: Column) -> Column:
@@ -55,6 +56,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most:
             .select("source", "source_size", "target"))
 
 
+def beside(table: DataFrame) -> DataFrame:
+    """``table``, with one short row for each source, as a side to join documents with.
+
+    Documents stay where they are if there are few sources, so a large source is not one task.
+    """
+    return F.broadcast(table) if table.count() <= FEW_SOURCES else table.hint("merge")
+
+
 def find_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source, how many whole copies to take and below which hash one more.
 
@@ -67,7 +76,7 @@ def find_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
              .select("source", "copies", "_budget", F.lit(0).cast("long").alias("_prefix")))
     for shift in range(HASH_BITS - DIGIT_BITS, -1, -DIGIT_BITS):
         bucket = F.shiftright("hash", shift)
-        inside = sizes.join(open_.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))
+        inside = sizes.join(beside(open_.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source"))
                             & (F.shiftright("hash", shift + DIGIT_BITS) == F.col("_prefix")))
         histogram = inside.groupBy("source", bucket.alias("_bucket")).agg(F.sum("size").alias("_words"))
         running = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -102,7 +111,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int =
     plan = (targets.join(found, F.col("source").eqNullSafe(F.col("_source")), "left")
             .select(F.col("source").alias("_source"), "source_size", "target",
                     F.coalesce("copies", F.lit(0)).alias("_whole"), F.coalesce("below", F.lit(0)).alias("_below")))
-    return sizes, plan
+    return sizes, beside(plan.checkpoint())
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
