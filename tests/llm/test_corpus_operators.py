@@ -290,3 +290,16 @@ def test_empty_tables(spark):
                    near_duplicates.near_duplicate_classes(none), repeated_text.drop_repeats(none),
                    language_model.score_documents(none, F.lit(False), vocabulary, queries.SPLIT_PATTERN)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("few", [100_000, 0])
+def test_mixed_rows_are_repeated_as_planned(docs, monkeypatch, few):
+    monkeypatch.setattr(source_mix, "FEW_SOURCES", few)
+    planned = Counter()
+    for row in source_mix.mix_sources(docs).collect():
+        planned[row.doc_id] += row.copies
+    mixed = source_mix.apply_mix(docs)
+    assert mixed.columns == docs.columns
+    assert Counter(r.doc_id for r in mixed.collect()) == +planned
+    if few:  # texts stay where they are
+        assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
