@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.set_links import connected_classes, link_block, pack, similar, stored
+from quarry.llm.set_links import connected_classes, link_block, pack, remove, similar, stored
+from quarry.session import fresh_path
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 6  # at a similarity of 0.8, all bands miss a pair with probability 5e-6
@@ -155,8 +156,10 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes: their documents are compared in blocks, so no link between classes is lost.
     """
     describe = F.pandas_udf(describe_sets, "n long, content long, bands array<long>, codes binary")
-    described = stored(docs.select("doc_id", describe(word_hashes(F.col("text"))).alias("_set")).select("doc_id", "_set.*"),
-                       "shingle-sets")
+    spark = docs.sparkSession
+    path = fresh_path(spark, "shingle-sets")
+    docs.select("doc_id", describe(word_hashes(F.col("text"))).alias("_set")).select("doc_id", "_set.*").write.parquet(path)
+    described = spark.read.parquet(path)
     members = (described.where("content IS NOT NULL").select("content", "bands").dropDuplicates(["content"])
                .select("content", F.explode("bands").alias("band")))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -180,7 +183,8 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     more = (cells.join(sets.hint("merge"), "content").groupBy("crowd", "main", "p", "q")
             .applyInPandas(link_block(percent), "a long, b long"))
     labels = connected_classes(more.union(labels.select("node", "label")))
-    classes = with_labels(described.select("doc_id", "content"), labels)
+    classes = stored(with_labels(described.select("doc_id", "content"), labels), "classes")
+    remove(spark, path)  # the shingles take more room than the texts
     least = classes.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("_least"))
     return classes.join(least, "label", "left").select("doc_id", F.coalesce("_least", "doc_id").alias("class_id"))
 
