@@ -68,7 +68,7 @@ def ordered_index(df: DataFrame, order: Sequence[tuple[str, bool]], name: str =
     """
     keys = _key_columns(order)
     part_keys = [F.col(p) for p in partition_by]
-    bucket = _bucket_column(df.select(*part_keys, *keys), [*part_keys, *keys], n_buckets)
+    bucket = _bucket_column(df, [*part_keys, *keys], n_buckets)
     b = "_bucket"
     tagged = df.withColumn(b, bucket)
     within = Window.partitionBy(b, *partition_by).orderBy(*keys)
@@ -89,7 +89,7 @@ def running_sums(df: DataFrame, order: Sequence[tuple[str, bool]], sums: Sequenc
     plan as :func:`ordered_index`.
     """
     keys = _key_columns(order)
-    bucket = _bucket_column(df.select(*keys), keys, n_buckets)
+    bucket = _bucket_column(df, keys, n_buckets)
     b = "_bucket"
     tagged = df.withColumn(b, bucket)
     frame_end = Window.currentRow if inclusive else -1

@@ -106,14 +106,15 @@ def rank_scores(scores: DataFrame, k: int | None = None) -> DataFrame:
     (different summation orders) tie and fall back to article_id.
     With ``k`` a filtered row_number keeps the k best (planned as a per-partition
     group limit before the shuffle); without it the bucketed numbering of
-    :func:`ordered_index` spreads a query with many matches over many tasks.
+    :func:`ordered_index` spreads a query with many matches over many tasks. It reads the
+    scores several times, so they are stored first.
     """
     scores = scores.withColumn("score", F.round("score", SCORE_DECIMALS))
     if k is not None:
         w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("article_id"))
         return scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
             .withColumn("rank", F.col("rank").cast("int"))
-    ranked = ordered_index(scores, [("score", False), ("article_id", True)], name="rank",
+    ranked = ordered_index(materialize(scores, "scores"), [("score", False), ("article_id", True)], name="rank",
                            partition_by=["query_id"], start=1)
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
