@@ -22,12 +22,14 @@ RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, ing
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts", "ingested_at"]
 LATEST_ORDER = ["ts", "ingested_at", "rating"]
 LATE_AFTER_SECONDS = 7 * 24 * 3600
+# File bytes in one micro-batch. Every batch reads the members, the movies and what earlier batches
+# stored, so a backlog of many files is taken in few batches.
+BATCH_BYTES = 16 * 1024 ** 3
 
 
-def ratings_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The ratings files matching ``path`` (a folder or a glob) as a stream, ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(RATINGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+def ratings_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The ratings files matching ``path`` (a folder or a glob) as a stream, about ``batch_bytes`` per micro-batch."""
+    return spark.readStream.schema(RATINGS_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def _run(stream: DataFrame, fn, checkpoint: str) -> None:

@@ -54,3 +54,14 @@ def test_daily_counts_do_not_depend_on_files(spark, odd, tmp_path):
     many = jobs.daily_ratings_stream(spark, str(tmp_path / "many"), out=str(tmp_path / "b"))
     rows = lambda df: sorted((r.day, r.n_on_time, r.n_late, round(r.avg_on_time or 0, 9)) for r in df.collect())
     assert rows(one) == rows(many)
+
+
+def test_a_backlog_of_many_files_is_one_batch(spark, odd, tmp_path):
+    spark.read.parquet(f"{odd}/ratings.parquet").repartition(12).write.parquet(str(tmp_path / "many" / "ratings.parquet"))
+    for table in ("members", "movies"):
+        spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(str(tmp_path / "many" / f"{table}.parquet"))
+    for name in NAMES:
+        out = tmp_path / name
+        got = getattr(jobs, name)(spark, str(tmp_path / "many"), out=str(out))
+        assert_same_rows(got, odd, reference_sql()[name])
+        assert [p.name for p in (out / "_checkpoint" / "commits").iterdir() if p.name.isdigit()] == ["0"]
