@@ -1,5 +1,7 @@
 """Streaming jobs: final tables against reference SQL, and restarts that must not double count."""
 
+from datetime import datetime
+
 import pytest
 from conftest import assert_same_rows
 
@@ -56,12 +58,17 @@ def test_daily_counts_do_not_depend_on_files(spark, odd, tmp_path):
     assert rows(one) == rows(many)
 
 
-def test_a_backlog_of_many_files_is_one_batch(spark, odd, tmp_path):
-    spark.read.parquet(f"{odd}/ratings.parquet").repartition(12).write.parquet(str(tmp_path / "many" / "ratings.parquet"))
-    for table in ("members", "movies"):
-        spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(str(tmp_path / "many" / f"{table}.parquet"))
+def test_a_backlog_of_many_files_is_one_batch(spark, tmp_path):
+    seen = datetime(2020, 9, 14)  # within a day of the rating time
+    ratings = [(user, movie, 5.0, 1_600_000_000, seen) for user in range(12) for movie in (1, 2)]
+    (spark.createDataFrame(ratings, rs.RATINGS_SCHEMA).repartition(12, "user_id")
+     .write.parquet(str(tmp_path / "ratings.parquet")))
+    spark.range(12).toDF("user_id").write.parquet(str(tmp_path / "members.parquet"))
+    spark.range(1, 3).toDF("movie_id").write.parquet(str(tmp_path / "movies.parquet"))
+    assert len(list((tmp_path / "ratings.parquet").glob("*.parquet"))) > 1
+    got = {name: getattr(jobs, name)(spark, str(tmp_path), out=str(tmp_path / name)).collect() for name in NAMES}
+    assert sorted((r.user_id, r.movie_id) for r in got["ratings_ingest"]) == [r[:2] for r in ratings]
+    assert sorted(tuple(r) for r in got["movie_rating_stats_stream"]) == [(1, 12, 5.0, 12), (2, 12, 5.0, 12)]
+    assert [(r.n_on_time, r.n_late) for r in got["daily_ratings_stream"]] == [(24, 0)]
     for name in NAMES:
-        out = tmp_path / name
-        got = getattr(jobs, name)(spark, str(tmp_path / "many"), out=str(out))
-        assert_same_rows(got, odd, reference_sql()[name])
-        assert [p.name for p in (out / "_checkpoint" / "commits").iterdir() if p.name.isdigit()] == ["0"]
+        assert [p.name for p in (tmp_path / name / "_checkpoint" / "commits").iterdir() if p.name.isdigit()] == ["0"]
