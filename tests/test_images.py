@@ -50,3 +50,11 @@ def test_image_folder_features_match_numpy(spark, tmp_path):
 def test_image_folder_features_empty_folder(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     assert jobs.image_folder_features(spark, str(tmp_path)).collect() == []
+
+
+def test_images_are_opened_once(spark, tmp_path):
+    (tmp_path / "cat").mkdir()
+    (tmp_path / "cat" / "1.pgm").write_bytes(_pgm(np.array([[0, 255]])))
+    found = jobs.image_folder_features(spark, str(tmp_path), out_dim=3)
+    (tmp_path / "cat" / "1.pgm").unlink()
+    assert [len(r.features) for r in found.collect()] == [3]
