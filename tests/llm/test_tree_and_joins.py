@@ -5,11 +5,13 @@ All conversations, texts and vectors are made up for the tests.
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import hard_negatives, ngram_join, prefix_trie, queries
+from quarry.session import work_dir
 
 
 def trie(turns, conversations=None):
@@ -135,3 +137,20 @@ def test_ngram_join(spark, monkeypatch):
 
 def test_ngram_join_of_an_empty_table(spark):
     assert ngram_join.linked_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_ngram_join_keeps_only_the_sets_that_it_compares(spark):
+    """Made-up texts, two of them alike: the others' n-grams are neither shuffled again nor left on disk."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(n)) for i, n in [*((i, 50) for i in range(40)), (0, 49)]]
+    before = set(Path(work_dir(spark)).iterdir())
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert ngram_join.linked_documents(docs).where("component_id <> doc_id").count() > 0
+    made = {p.name.rsplit("-", 1)[0] for p in set(Path(work_dir(spark)).iterdir()) - before}
+    assert "compared-sets" in made and "ngram-sets" not in made
+
+
+def test_filter_of_contents_loses_none(spark):
+    contents = spark.range(-50_000, 50_000).select(F.xxhash64("id").alias("content"), "id")
+    marked = ngram_join.among(contents.where("id % 100 = 0"))
+    found = contents.where(marked("content"))
+    assert found.where("id % 100 = 0").count() == 1000 and found.count() < 1100
